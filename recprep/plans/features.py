@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recprep.operators.activity import catalogue, user_features
+from recprep.operators.embedding import HashingEncoder, OnnxSentenceEncoder, embed_distinct_texts
+from recprep.operators.neighbours import top_k_neighbours
+from recprep.operators.validation import game_feature_checks, user_feature_checks
 from recprep.plans import pipeline
 from recprep.plans.inputs import clean_all, read_inputs
 from recprep.sources.snapshots import new_run_id, read_stage
 from recprep.workspace import fresh_dir
+
+log = logging.getLogger("recprep.features")
 from recprep.plans.sql import CLEAN_TABLES_SQL as _C
 
 
@@ -67,3 +75,75 @@ EMBEDDING_INPUTS_SQL = _C + (
     "SELECT app_id, " + _strip("coalesce(description, '')") + " AS description_text, "
     + _strip("coalesce(array_to_string(tags, ', '), '')") + " AS tags_text FROM catalogue"
 )
+
+
+# Session setting naming a folder with model.onnx and tokenizer.json of the
+# sentence encoder; without it the offline hashing encoder is used (logged).
+ENCODER_DIR_CONF = "spark.recprep.encoder.modelDir"
+EMBEDDING_DIM = 384
+
+
+def session_encoder(spark: SparkSession):
+    """The encoder chosen by the session: the ONNX model when configured,
+    otherwise the deterministic hashing encoder, with a warning."""
+    model_dir = spark.conf.get(ENCODER_DIR_CONF, None)
+    if model_dir:
+        return OnnxSentenceEncoder(model_dir)
+    log.warning("%s is not set: embedding with the offline hashing encoder", ENCODER_DIR_CONF)
+    return HashingEncoder(dim=EMBEDDING_DIM)
+
+
+def _catalogue_run(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    root, run_id = _cleaned_run(spark, source_dir)
+    pipeline.build_catalogue(spark, root, run_id)
+    return root, run_id
+
+
+def embed_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct encoder text of the catalogue with its vector."""
+    clean = clean_all(read_inputs(spark, source_dir))
+    texts = pipeline.embedding_inputs(catalogue(clean["games"], clean["games_metadata"]))
+    both = texts.select(F.col("description_text").alias("text")).unionByName(
+        texts.select(F.col("tags_text").alias("text")))
+    return embed_distinct_texts(both, session_encoder(spark))
+
+
+def build_game_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, build the catalogue, embed it; read the feature table back."""
+    root, run_id = _catalogue_run(spark, source_dir)
+    pipeline.build_game_features(spark, root, run_id, session_encoder(spark))
+    return read_stage(spark, root, "featurestore", run_id, "game_features")
+
+
+def validate_game_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks of a freshly built game feature table against its catalogue."""
+    root, run_id = _catalogue_run(spark, source_dir)
+    pipeline.build_game_features(spark, root, run_id, session_encoder(spark))
+    feats = read_stage(spark, root, "featurestore", run_id, "game_features")
+    cat = read_stage(spark, root, "joined", run_id, "games")
+    return game_feature_checks(feats, cat, EMBEDDING_DIM)
+
+
+def validate_user_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks of a freshly built user feature table against its laws."""
+    root, run_id = _cleaned_run(spark, source_dir)
+    pipeline.build_user_features(spark, root, run_id)
+    feats = read_stage(spark, root, "featurestore", run_id, "user_features")
+    users = read_stage(spark, root, "clean", run_id, "users")
+    reviews = read_stage(spark, root, "clean", run_id, "recommendations")
+    return user_feature_checks(feats, users, reviews)
+
+
+def similar_games(features: DataFrame, k: int = 10) -> DataFrame:
+    """Top-``k`` other games by cosine of description vectors."""
+    vecs = features.where(F.col("app_id").isNotNull()).select(
+        F.col("app_id").alias("id"), F.col("desc_emb").alias("vec"))
+    top = top_k_neighbours(vecs, vecs, k, metric="cosine", exclude_self=True)
+    return top.select(F.col("qid").alias("app_id"), "rank", F.col("iid").alias("neighbour_id"),
+                      F.col("score").alias("similarity"))
+
+
+def similar_games_by_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most similar other games of every game, by description."""
+    feats = build_game_features(spark, source_dir)
+    return similar_games(feats)

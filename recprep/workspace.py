@@ -51,3 +51,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def ship_code() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Executors then need no installed copy of the package for the pandas
+    UDFs defined here; on clusters that do install it this costs nothing.
+    """
+    import recprep
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(recprep)
+    except ValueError:
+        pass
