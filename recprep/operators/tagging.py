@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from recprep.functions.tags import keep_tag, normalize_tag_list, tag_key
 
 SYNONYM_LITERAL_LIMIT = 50_000
-EMPTY_TAGS = F.array().cast("array<string>")
+
+
+def empty_tags() -> Column:
+    return F.array().cast("array<string>")
 
 
 def synonym_literal(synonyms: DataFrame, limit: int = SYNONYM_LITERAL_LIMIT) -> Column | None:
@@ -58,7 +61,7 @@ def _normalize_by_join(df: DataFrame, column: str, synonyms: DataFrame) -> DataF
     rewritten = mapped.groupBy("_list").agg(F.sort_array(F.collect_list("_e")).alias("_es"))
     rewritten = rewritten.select("_list", F.col("_es._tag").alias("_new"))
     out = df.join(rewritten, df[column] == rewritten["_list"], "left")
-    return out.withColumn(column, F.coalesce("_new", EMPTY_TAGS)).drop("_list", "_new")
+    return out.withColumn(column, F.coalesce("_new", empty_tags())).drop("_list", "_new")
 
 
 def normalize_tags(
