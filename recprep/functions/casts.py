@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space ignored around a value before parsing it.
-EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+EDGE_SPACE = " \t\n\r\f\x0b"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -27,39 +27,37 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_edges(c: str | Column) -> Column:
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
-
-
-def _guarded(c: str | Column, shape: str, sql_type: str) -> Column:
-    s = strip_edges(c)
-    return F.when(s.rlike(shape), s.try_cast(sql_type))
+    """Remove leading and trailing ASCII white space (no regular expression)."""
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def parse_long(c: str | Column) -> Column:
     """Optional sign and decimal digits within 64 bits, else NULL."""
-    return _guarded(c, INTEGER_TEXT, "bigint")
+    return parse_stripped(strip_edges(c), "bigint")
 
 
 def parse_int(c: str | Column) -> Column:
     """Optional sign and decimal digits within 32 bits, else NULL."""
-    return _guarded(c, INTEGER_TEXT, "int")
+    return parse_stripped(strip_edges(c), "int")
+
+
+# Largest finite float32; decimal text beyond it overflows to infinity.
+FLOAT_MAX = 3.4028234663852886e38
 
 
 def parse_float(c: str | Column) -> Column:
     """Decimal text with optional exponent as float32; overflow gives NULL."""
-    v = _guarded(c, DECIMAL_TEXT, "float")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return parse_stripped(strip_edges(c), "float")
 
 
 def parse_date(c: str | Column) -> Column:
     """A valid calendar date written exactly as yyyy-mm-dd, else NULL."""
-    return _guarded(c, DATE_TEXT, "date")
+    return parse_stripped(strip_edges(c), "date")
 
 
 def parse_bool(c: str | Column) -> Column:
     """true/t/yes/y/1 and false/f/no/n/0 in any letter case, else NULL."""
-    s = F.lower(strip_edges(c))
-    return F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False))
+    return parse_stripped(strip_edges(c), "boolean")
 
 
 PARSERS = {
@@ -76,3 +74,23 @@ def parse_as(c: str | Column, sql_type: str) -> Column:
     if sql_type == "string":
         return _col(c)
     return PARSERS[sql_type](c)
+
+
+def parse_stripped(c: str | Column, sql_type: str) -> Column:
+    """:func:`parse_as` for text whose edge white space is already removed.
+
+    The shape test comes first: it rejects what ``try_cast`` would accept
+    beyond the rules. It also excludes NaN and infinity spellings, so the
+    only non-finite float left is overflow, caught by one comparison.
+    """
+    col = _col(c)
+    if sql_type == "string":
+        return col
+    if sql_type == "boolean":
+        s = F.lower(col)
+        return F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False))
+    shape = {"bigint": INTEGER_TEXT, "int": INTEGER_TEXT, "float": DECIMAL_TEXT, "date": DATE_TEXT}[sql_type]
+    v = F.when(col.rlike(shape), col.try_cast(sql_type))
+    if sql_type == "float":
+        return F.when(F.abs(v) <= F.lit(FLOAT_MAX), v)
+    return v

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from recprep.functions.casts import parse_as
+from recprep.functions.casts import parse_as, parse_stripped, strip_edges
 from recprep.functions.encoding import encode_ordinal
 from recprep.functions.presence import row_complete
 
@@ -73,8 +73,18 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def typed_select(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Parse exactly the columns of ``types``, in that order."""
-    return df.select(*[parse_as(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()])
+    """Parse exactly the columns of ``types``, in that order.
+
+    Edge white space is stripped in a projection of its own, so each value
+    is stripped once even though its parser reads it several times (the
+    optimizer keeps a non-trivial expression referenced twice in its own
+    projection rather than inlining it).
+    """
+    stripped = df.select(*[
+        (strip_edges(F.col(f"`{c}`")) if t != "string" else F.col(f"`{c}`")).alias(c)
+        for c, t in types.items()
+    ])
+    return stripped.select(*[parse_stripped(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()])
 
 
 def clean_games(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from recprep.functions.encoding import RATING_LABELS
 from recprep.operators.cleaning import GAME_TYPES, REVIEW_TYPES, USER_TYPES
 
-_EDGE = r"[ \t\n\r\f\x0B]"
+# ASCII white space removed around a value before parsing it.
+_EDGE_CHARS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _WS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "float": "FLOAT", "date": "DATE"}
 _SHAPES = {
@@ -24,7 +25,7 @@ _SHAPES = {
 
 
 def strip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '^{_EDGE}+|{_EDGE}+$', '', 'g')"
+    return f"trim({x}, {_EDGE_CHARS})"
 
 
 def parse_sql(x: str, sql_type: str) -> str:
