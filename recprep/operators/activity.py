@@ -65,5 +65,14 @@ def catalogue(games: DataFrame, metadata: DataFrame) -> DataFrame:
     Games without a partner (or with a NULL id) keep one row with NULL
     description and tags; metadata for unknown games is dropped.
     """
-    meta = metadata.select("app_id", "description", "tags")
-    return games.join(meta, "app_id", "left").select(*games.columns, "description", "tags")
+    meta = metadata.select("app_id", "description", "tags").where(F.col("app_id").isNotNull())
+    keyed = games.where(F.col("app_id").isNotNull())
+    # NULL ids can never match; joining them would send all of them to one
+    # shuffle partition, so they bypass the join.
+    unkeyed = games.where(F.col("app_id").isNull()).select(
+        *games.columns,
+        F.lit(None).cast("string").alias("description"),
+        F.lit(None).cast("array<string>").alias("tags"),
+    )
+    joined = keyed.join(meta, "app_id", "left").select(*games.columns, "description", "tags")
+    return joined.unionByName(unkeyed)
