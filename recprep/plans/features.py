@@ -20,22 +20,26 @@ log = logging.getLogger("recprep.features")
 from recprep.plans.sql import CLEAN_TABLES_SQL as _C
 
 
-def _cleaned_run(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+CATALOGUE_INPUTS = ("games", "games_metadata")
+USER_INPUTS = ("recommendations", "users")
+
+
+def _cleaned_run(spark: SparkSession, source_dir: str, tables=None) -> tuple[str, str]:
     root, run_id = fresh_dir(spark, "runs"), new_run_id()
-    pipeline.clean_raw_tables(read_inputs(spark, source_dir), root, run_id)
+    pipeline.clean_raw_tables(read_inputs(spark, source_dir), root, run_id, tables=tables)
     return root, run_id
 
 
 def build_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the inputs, build the run's catalogue and read it back."""
-    root, run_id = _cleaned_run(spark, source_dir)
+    root, run_id = _cleaned_run(spark, source_dir, CATALOGUE_INPUTS)
     pipeline.build_catalogue(spark, root, run_id)
     return read_stage(spark, root, "joined", run_id, "games")
 
 
 def build_user_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the inputs, build the run's user features and read them back."""
-    root, run_id = _cleaned_run(spark, source_dir)
+    root, run_id = _cleaned_run(spark, source_dir, USER_INPUTS)
     pipeline.build_user_features(spark, root, run_id)
     return read_stage(spark, root, "featurestore", run_id, "user_features")
 
@@ -94,7 +98,7 @@ def session_encoder(spark: SparkSession):
 
 
 def _catalogue_run(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    root, run_id = _cleaned_run(spark, source_dir)
+    root, run_id = _cleaned_run(spark, source_dir, CATALOGUE_INPUTS)
     pipeline.build_catalogue(spark, root, run_id)
     return root, run_id
 
@@ -126,7 +130,7 @@ def validate_game_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_user_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks of a freshly built user feature table against its laws."""
-    root, run_id = _cleaned_run(spark, source_dir)
+    root, run_id = _cleaned_run(spark, source_dir, USER_INPUTS)
     pipeline.build_user_features(spark, root, run_id)
     feats = read_stage(spark, root, "featurestore", run_id, "user_features")
     users = read_stage(spark, root, "clean", run_id, "users")
