@@ -113,3 +113,35 @@ def test_checks_flag_broken_tables(spark):
     assert tuple(row) == (2, 2, 1, 1, 1, 1, 1)
     with pytest.raises(FeatureCheckError):
         require_user_features(row)
+
+
+def test_recommendations_skip_reviewed_games(spark):
+    from recprep.plans.recommend import blend_recommendations, hold_out_latest
+
+    # Invented reviews: 30 users over 25 games, popularity falling with the id.
+    rng = np.random.default_rng(9)
+    rows = []
+    for u in range(30):
+        for g in rng.choice(25, size=6, replace=False, p=np.arange(25, 0, -1) / 325):
+            rows.append((int(g), bool(rng.random() < 0.8), float(rng.integers(1, 50)), f"u{u}",
+                         f"2024-01-{int(rng.integers(1, 28)):02d}", f"r{u}-{g}"))
+    reviews = spark.createDataFrame(rows, "app_id long, is_recommended boolean, hours double, user_id string, "
+                                          "date string, review_id string").withColumn("date", F.col("date").cast("date"))
+    neighbours = spark.createDataFrame([(g, 1, (g + 1) % 25, 0.5) for g in range(25)],
+                                       "app_id long, rank int, neighbour_id long, similarity double")
+    model = train_factors(reviews, rank=4, max_iter=5)
+    recs = blend_recommendations(model, reviews, neighbours, k=5).collect()
+    seen = {(r[3], r[0]) for r in rows}
+    by_user = {}
+    for r in recs:
+        assert (r["user_id"], r["app_id"]) not in seen
+        by_user.setdefault(r["user_id"], []).append(r)
+    assert len(by_user) == 30
+    for user_recs in by_user.values():
+        ranks = sorted(r["rank"] for r in user_recs)
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) == 5
+        ordered = sorted(user_recs, key=lambda r: r["rank"])
+        assert all(a["score"] >= b["score"] for a, b in zip(ordered, ordered[1:]))
+    train, held = hold_out_latest(reviews)
+    assert train.count() + held.count() <= reviews.count()
+    assert held.where(~F.col("is_recommended")).count() == 0
