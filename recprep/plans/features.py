@@ -56,7 +56,7 @@ def embedding_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.embedding_inputs(catalogue(clean["games"], clean["games_metadata"]))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 _UWS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 

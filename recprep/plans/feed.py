@@ -18,7 +18,7 @@ def quarantine_metadata_lines(spark: SparkSession, source_dir: str) -> DataFrame
     return quarantine_feed(read_table(spark, source_dir, "meta_feed"))
 
 
-# Reference SQL (DuckDB) over the raw meta_feed table.
+# Equivalent SQL (DuckDB) over the raw meta_feed table.
 _GOOD_LINE = """(CASE WHEN NOT coalesce(json_valid(line), false) THEN false ELSE (
   json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}'
   AND (json_type(line, '$.app_id') IS NULL OR json_type(line, '$.app_id') = 'NULL'

@@ -91,7 +91,7 @@ def catalogue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalogue(clean["games"], clean["games_metadata"])
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 METADATA_KEY_CONFLICTS_SQL = _C + """
 SELECT app_id, count(*) AS rows, count(DISTINCT description) AS descriptions
 FROM clean_metadata GROUP BY app_id HAVING count(*) > 1"""

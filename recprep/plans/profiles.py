@@ -220,7 +220,7 @@ def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling._union(parts)
 
 
-# Reference SQL (DuckDB) over the raw tables, generated from the column lists.
+# Equivalent SQL (DuckDB) over the raw tables, generated from the column lists.
 _RAW_COLUMNS = {
     "games": tuple(cleaning.GAME_TYPES),
     "games_metadata": ("app_id", "description", "tags"),

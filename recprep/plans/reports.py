@@ -116,7 +116,7 @@ def sample_reviews(spark: SparkSession, source_dir: str, fraction: float = 0.01,
     return _reviews(spark, source_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 
 RATING_DISTRIBUTION_SQL = _C + """, codes AS (
   SELECT * FROM (VALUES """ + ", ".join(f"({i}, '{lab}')" for i, lab in enumerate(RATING_LABELS)) + """,

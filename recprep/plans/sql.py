@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the clean tables.
+"""Equivalent SQL (DuckDB dialect) for the clean tables.
 
 These statements restate the cleaning rules in plain SQL over the raw
 tables registered as views (games, games_metadata, recommendations, users,
 tag_synonyms). Tests run them in DuckDB and compare with the Spark plans;
-``CLEAN_TABLES_SQL`` is a WITH-clause prefix that the per-query reference
+``CLEAN_TABLES_SQL`` is a WITH-clause prefix that the per-query equivalent
 statements build on.
 """
 

@@ -50,7 +50,7 @@ def synonym_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("tag_key", "synonym", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 _ELEMS = "(SELECT unnest(tags) AS raw_tag FROM games_metadata)"
 TAG_KEY_MAPPING_SQL = _C + f"""
 SELECT raw_tag, {tag_key_sql('raw_tag')} AS tag_key,

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference statement as multisets."""
+"""Compare a Spark result with an equivalent DuckDB statement as multisets."""
 
 from __future__ import annotations
 
