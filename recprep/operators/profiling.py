@@ -175,15 +175,29 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     ])
 
 
-def cardinality(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
-    """column_name, distinct_count (NULL ignored, lists compared in order)."""
+def cardinality(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+    """column_name, distinct_count (NULL ignored, lists compared in order).
+
+    The approximate form hashes every non-NULL value to 64 bits and keeps
+    one HyperLogLog++ sketch per column, grouped by column: partial sketches
+    per task, merged per column across the cluster. (One global aggregate
+    holding every column's sketch is far slower, and funnels all partial
+    sketches into a single task.)
+    """
     cols = df.columns
-    if approx:
-        aggs = [F.approx_count_distinct(_q(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)]
-    else:
-        aggs = [F.count_distinct(_q(c)).alias(f"d{i}") for i, c in enumerate(cols)]
-    wide = df.agg(*aggs)
-    return _rows_from_wide(wide, [(c, {"distinct_count": F.col(f"d{i}")}) for i, c in enumerate(cols)])
+    if not approx:
+        wide = df.agg(*[F.count_distinct(_q(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+        return _rows_from_wide(wide, [(c, {"distinct_count": F.col(f"d{i}")}) for i, c in enumerate(cols)])
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"))
+        for c in cols
+    ])
+    sketches = (df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.h")
+                .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("estimate")))
+    # Every column gets a row, even for an empty table.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(sketches, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("estimate"), F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
 def value_ranges_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:

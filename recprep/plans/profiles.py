@@ -95,9 +95,9 @@ def profile_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_cardinality(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct estimates of every clean column.
 
-    Each estimate is a fixed-size sketch merged across tasks; with the
-    default relative standard deviation of 1 % the error stays within 5 %
-    far beyond three standard deviations.
+    Each estimate is a fixed-size sketch per column merged across tasks;
+    with the default relative standard deviation of 1 % an error of 5 % is
+    more than five standard deviations away.
     """
     out = profiling.per_table(_clean(spark, source_dir), profiling.cardinality, approx=True, rsd=rsd)
     return out.withColumnRenamed("distinct_count", "approx_distinct")
