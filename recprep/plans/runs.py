@@ -41,7 +41,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def resume_run(spark: SparkSession, inputs: RawInputs, root: str, run_id: str, encoder,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", validate: bool = True) -> DataFrame:
     """Finish a stopped run: keep stages whose tables were all committed,
     rebuild (overwrite) every later stage, and return the run's counts.
 
@@ -78,6 +78,8 @@ def resume_run(spark: SparkSession, inputs: RawInputs, root: str, run_id: str, e
         counts[("featurestore", "game_features")] = pipeline.build_game_features(spark, root, run_id, encoder, fmt)
     else:
         counts[("featurestore", "game_features")] = rows("featurestore", "game_features")
+    if validate:
+        pipeline.check_features(spark, root, run_id, getattr(encoder, "dim", 384), fmt)
     data = [(run_id, layer, name, counts[(layer, name)]) for layer, name in STAGE_TABLES]
     return spark.createDataFrame(data, pipeline.COUNT_SCHEMA)
 

@@ -129,3 +129,28 @@ def test_same_result_with_ansi_off(spark):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert on == off and len(on) == 5
+
+
+class ShortEncoder:
+    """Claims a width of 4 but returns 3 values: made up to break a run."""
+
+    dim = 4
+
+    def load(self):
+        import numpy as np
+
+        return lambda texts: np.ones((len(texts), 3), dtype=np.float32)
+
+
+def test_broken_features_fail_the_run(spark):
+    from recprep.operators.validation import FeatureCheckError
+    from recprep.workspace import fresh_dir
+
+    inputs = RawInputs(
+        games=spark.createDataFrame(GAMES, ", ".join(f"{c} string" for c in GAMES_COLUMNS)),
+        games_metadata=spark.createDataFrame(META, "app_id bigint, description string, tags array<string>"),
+        recommendations=spark.createDataFrame(REVIEWS, ", ".join(f"{c} string" for c in REVIEW_COLUMNS)),
+        users=spark.createDataFrame(USERS, ", ".join(f"{c} string" for c in USER_COLUMNS)),
+    )
+    with pytest.raises(FeatureCheckError):
+        pipeline.run_end_to_end(spark, inputs, fresh_dir(spark, "broken"), ShortEncoder())
