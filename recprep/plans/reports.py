@@ -153,3 +153,31 @@ REVIEWS_PER_MONTH_SQL = _C + """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews,
        count(*) FILTER (WHERE is_recommended) AS recommended
 FROM clean_reviews WHERE date IS NOT NULL GROUP BY 1"""
+
+
+def user_review_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewer: first and last review date, active months, and reviews
+    in the last 365 days before the newest review date of the whole table.
+
+    Recency is measured against the data's own newest date (one global
+    maximum), so results do not depend on when the job runs.
+    """
+    r = _reviews(spark, source_dir).where(F.col("date").isNotNull())
+    # One scalar (the newest date) comes back to the driver, then becomes a
+    # literal in the per-user aggregation.
+    newest = r.agg(F.max("date")).first()[0]
+    since = F.date_sub(F.lit(newest), 365) if newest is not None else F.lit(None).cast("date")
+    return r.groupBy("user_id").agg(
+        F.min("date").alias("first_review"),
+        F.max("date").alias("last_review"),
+        F.count_distinct(F.trunc("date", "month")).alias("active_months"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("date") > since).alias("recent_reviews"),
+    )
+
+
+USER_REVIEW_RECENCY_SQL = _C + """
+SELECT user_id, min(date) AS first_review, max(date) AS last_review,
+       count(DISTINCT date_trunc('month', date)) AS active_months, count(*) AS reviews,
+       count(*) FILTER (WHERE date > (SELECT max(date) FROM clean_reviews) - INTERVAL 365 DAY) AS recent_reviews
+FROM clean_reviews WHERE date IS NOT NULL GROUP BY user_id"""
