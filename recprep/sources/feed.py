@@ -51,19 +51,12 @@ def judge_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_feed(feed: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Typed metadata rows for the good lines, one per line, repeats kept."""
-    judged = judge_lines(feed, line_col)
-    return judged.where("_good").select(
-        F.col("_app_id").alias("app_id"),
-        F.col("_description").alias("description"),
-        F.col("_tags").alias("tags"),
-        *keep,
-    )
+    return split_feed(feed, line_col, keep)[0]
 
 
 def quarantine_feed(feed: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """The bad lines, text exactly as stored."""
-    judged = judge_lines(feed, line_col)
-    return judged.where(~F.col("_good")).select(line_col, *keep)
+    return split_feed(feed, line_col, keep)[1]
 
 
 def split_feed(feed: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source_file",)) -> tuple[DataFrame, DataFrame]:

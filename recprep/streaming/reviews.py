@@ -90,6 +90,30 @@ def read_user_activity(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in ACTIVITY_COLUMNS])
 
 
+def compact_user_activity(spark: SparkSession, table: str, upto_batch: int, target: str) -> int:
+    """Resolve the upsert log up to ``upto_batch`` into one table at
+    ``target`` (a new folder, e.g. named by the batch id) and return its
+    rows. Readers can then combine the compacted table with only the newer
+    batches, so the cost of a read stops growing with the stream's age.
+    """
+    log = spark.read.parquet(table).where(F.col("batch_id") <= upto_batch)
+    latest = log.groupBy("user_id").agg(F.max_by(F.struct(*ACTIVITY_COLUMNS), F.col("batch_id")).alias("r"))
+    out = latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in ACTIVITY_COLUMNS],
+                        F.lit(upto_batch).cast("long").alias("batch_id"))
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).count()
+
+
+def read_compacted_activity(spark: SparkSession, compacted: str, table: str) -> DataFrame:
+    """Current activity from a compacted table plus the batches after it."""
+    base = spark.read.parquet(compacted)
+    upto = base.agg(F.max("batch_id")).first()[0]
+    newer = spark.read.parquet(table).where(F.col("batch_id") > F.lit(upto if upto is not None else -1))
+    both = base.unionByName(newer.select(*base.columns))
+    latest = both.groupBy("user_id").agg(F.max_by(F.struct(*ACTIVITY_COLUMNS), F.col("batch_id")).alias("r"))
+    return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in ACTIVITY_COLUMNS])
+
+
 def start_daily_counts(raw: DataFrame, sink: str, checkpoint: str, lateness: str = "30 days",
                        available_now: bool = True) -> StreamingQuery:
     """Clean reviews counted per review day, finalised by a watermark.

@@ -42,6 +42,9 @@ def test_user_activity_stream(spark, sf001, scratch):
     r = lambda df: sorted((x["user_id"], x["num_reviews"], round(x["total_playtime"] or 0, 6), x["num_liked"],
                            x["distinct_games_reviewed"]) for x in df.collect())
     assert r(got) == r(want)
+    # Compacting the first batches and reading the rest on top gives the same table.
+    review_stream.compact_user_activity(spark, f"{scratch}/act", 1, f"{scratch}/compacted-1")
+    assert r(review_stream.read_compacted_activity(spark, f"{scratch}/compacted-1", f"{scratch}/act")) == r(want)
 
 
 def test_feed_stream(spark, sf001, scratch):
