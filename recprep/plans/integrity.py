@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.operators.activity import catalogue
 from recprep.plans.inputs import clean_all, read_inputs
 from recprep.plans.sql import CLEAN_TABLES_SQL as _C
 
@@ -85,12 +84,6 @@ def duplicate_review_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def catalogue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The catalogue of clean games joined to clean metadata (not stored)."""
-    clean = clean_all(read_inputs(spark, source_dir))
-    return catalogue(clean["games"], clean["games_metadata"])
-
-
 # Equivalent SQL (DuckDB) over the raw tables.
 METADATA_KEY_CONFLICTS_SQL = _C + """
 SELECT app_id, count(*) AS rows, count(DISTINCT description) AS descriptions

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recprep.plans import pipeline
 from recprep.plans.features import session_encoder
 from recprep.plans.inputs import RawInputs, read_inputs
-from recprep.sources.snapshots import new_run_id, read_stage, stage_path
+from recprep.sources.snapshots import read_stage, stage_path
 from recprep.workspace import fresh_dir
 
 log = logging.getLogger("recprep.runs")
@@ -83,7 +83,3 @@ def resume_run(spark: SparkSession, inputs: RawInputs, root: str, run_id: str, e
     data = [(run_id, layer, name, counts[(layer, name)]) for layer, name in STAGE_TABLES]
     return spark.createDataFrame(data, pipeline.COUNT_SCHEMA)
 
-
-def start_run(spark: SparkSession, source_dir: str, root: str | None = None, run_id: str | None = None):
-    """(root, run_id) for a new run of the raw tables in ``source_dir``."""
-    return root or fresh_dir(spark, "runs"), run_id or new_run_id()

@@ -1,7 +1,6 @@
 """The pipeline on a handful of invented rows covering every cleaning rule."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from recprep.operators.embedding import HashingEncoder
 from recprep.plans import pipeline

@@ -1,6 +1,5 @@
 """Synonym paths agree; metadata lines are judged exactly."""
 
-from pyspark.sql import functions as F
 
 from recprep.operators.tagging import normalize_tags, tag_mapping
 from recprep.sources.feed import split_feed
