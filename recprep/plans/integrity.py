@@ -106,7 +106,7 @@ REVIEWERS_MISSING_FROM_USERS_SQL = _C + """
 SELECT user_id, count(*) AS reviews, count(DISTINCT app_id) AS games FROM clean_reviews r
 WHERE NOT EXISTS (SELECT 1 FROM clean_users u WHERE u.user_id = r.user_id) GROUP BY user_id"""
 DUPLICATE_REVIEW_IDS_SQL = _C + """
-SELECT review_id, sum(n) AS rows, count(*) AS distinct_rows
+SELECT review_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM (SELECT review_id, app_id, helpful, funny, date, is_recommended, hours, user_id, count(*) AS n
       FROM clean_reviews GROUP BY ALL)
 GROUP BY review_id HAVING sum(n) > 1"""
