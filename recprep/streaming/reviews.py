@@ -120,7 +120,9 @@ def start_daily_counts(raw: DataFrame, sink: str, checkpoint: str, lateness: str
 
     A day's count is appended once the watermark (latest review date seen
     minus ``lateness``) passes the end of that day; reviews dated before the
-    watermark when they arrive are dropped as too late.
+    watermark when they arrive are dropped as too late. Days still open
+    when a run stops stay in the checkpointed state and are appended by a
+    later run once newer reviews move the watermark past them.
     """
     clean = clean_review_stream(raw).where(F.col("date").isNotNull())
     timed = clean.withColumn("event_time", F.col("date").cast("timestamp"))
