@@ -181,3 +181,28 @@ SELECT user_id, min(date) AS first_review, max(date) AS last_review,
        count(DISTINCT date_trunc('month', date)) AS active_months, count(*) AS reviews,
        count(*) FILTER (WHERE date > (SELECT max(date) FROM clean_reviews) - INTERVAL 365 DAY) AS recent_reviews
 FROM clean_reviews WHERE date IS NOT NULL GROUP BY user_id"""
+
+
+def game_behaviour_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every clean game row with its review behaviour: count, playtime,
+    like ratio and reviewers (NULL for games nobody reviewed), beside price,
+    discount, rating code and platform flags, as ranking features.
+
+    Reviews are aggregated per game first (a hot game becomes one row), then
+    joined to the catalogue rows.
+    """
+    games = cleaning.clean_games(read_table(spark, source_dir, "games")).select(
+        "app_id", "rating", "positive_ratio", "user_reviews", "price_final", "discount", *PLATFORMS)
+    behaviour = activity.game_activity(_reviews(spark, source_dir))
+    return games.join(behaviour, "app_id", "left").select(
+        *games.columns, "num_reviews", "total_playtime", "avg_playtime", "num_liked", "reviewers", "liked_ratio")
+
+
+GAME_BEHAVIOUR_FEATURES_SQL = _C + """
+SELECT g.app_id, g.rating, g.positive_ratio, g.user_reviews, g.price_final, g.discount, g.win, g.mac, g.linux,
+       g.steam_deck, a.num_reviews, a.total_playtime, a.avg_playtime, a.num_liked, a.reviewers, a.liked_ratio
+FROM clean_games g LEFT JOIN (
+  SELECT app_id, count(*) AS num_reviews, sum(CAST(hours AS DOUBLE)) AS total_playtime,
+         avg(CAST(hours AS DOUBLE)) AS avg_playtime, count(*) FILTER (WHERE is_recommended) AS num_liked,
+         count(DISTINCT user_id) AS reviewers, count(*) FILTER (WHERE is_recommended) / count(*) AS liked_ratio
+  FROM clean_reviews WHERE app_id IS NOT NULL GROUP BY app_id) a ON g.app_id = a.app_id"""
