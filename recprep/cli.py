@@ -29,6 +29,7 @@ log = logging.getLogger("recprep")
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run or resume the pipeline; return the exit status."""
     parser = argparse.ArgumentParser(prog="recprep")
     parser.add_argument("--source", required=True)
     parser.add_argument("--root", required=True)

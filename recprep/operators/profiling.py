@@ -33,10 +33,12 @@ def _q(name: str) -> Column:
 
 
 def is_numeric(dtype: DataType) -> bool:
+    """Any integer width, float, double or decimal."""
     return isinstance(dtype, NumericType)
 
 
 def is_temporal(dtype: DataType) -> bool:
+    """Date or timestamp, with or without time zone."""
     return isinstance(dtype, (DateType, TimestampType, TimestampNTZType))
 
 
@@ -47,6 +49,7 @@ def columns_of_kind(df: DataFrame, kind: str) -> list[str]:
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the text columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 

@@ -20,6 +20,7 @@ SYNONYM_LITERAL_LIMIT = 50_000
 
 
 def empty_tags() -> Column:
+    """An empty ``array<string>`` literal."""
     return F.array().cast("array<string>")
 
 

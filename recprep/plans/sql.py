@@ -25,6 +25,7 @@ _SHAPES = {
 
 
 def strip_sql(x: str) -> str:
+    """Remove edge ASCII white space from text ``x``."""
     return f"trim({x}, {_EDGE_CHARS})"
 
 
@@ -44,30 +45,36 @@ def parse_sql(x: str, sql_type: str) -> str:
 
 
 def present_sql(x: str, is_list: bool = False) -> str:
+    """``x`` counts as present (the cleaning rule)."""
     if is_list:
         return f"({x} IS NOT NULL AND len({x}) > 0)"
     return f"({x} IS NOT NULL AND trim({x}, ' ') <> '')"
 
 
 def missing_sql(x: str, is_list: bool = False) -> str:
+    """``x`` counts as missing."""
     return f"(NOT {present_sql(x, is_list)})"
 
 
 def rating_code_sql(x: str) -> str:
+    """Code 0-8 of a rating label, NULL otherwise."""
     whens = " ".join(f"WHEN '{label}' THEN {i}" for i, label in enumerate(RATING_LABELS))
     return f"CAST(CASE {x} {whens} END AS INTEGER)"
 
 
 def tag_key_sql(x: str) -> str:
+    """Normalised key of tag ``x``."""
     stripped = f"regexp_replace(lower({x}), '^[{_WS}]+|[{_WS}]+$', '', 'g')"
     return f"regexp_replace({stripped}, '[{_WS}-]+', '-', 'g')"
 
 
 def keep_tag_sql(x: str) -> str:
+    """Tag ``x`` survives the raw drop test."""
     return f"({x} IS NOT NULL AND {x} <> '' AND {x} <> 'NA')"
 
 
 def normalized_tags_sql(x: str, synonyms: str = "syn.m") -> str:
+    """The normalised, synonym-mapped form of tag list ``x``."""
     kept = f"list_filter(coalesce({x}, []::VARCHAR[]), lambda t: {keep_tag_sql('t')})"
     return f"list_transform({kept}, lambda t: coalesce({synonyms}[{tag_key_sql('t')}], {tag_key_sql('t')}))"
 

@@ -24,11 +24,13 @@ def new_run_id(now: datetime | None = None) -> str:
 
 
 def check_run_id(run_id: str) -> str:
+    """Return ``run_id`` if it has the run id format, else raise ValueError."""
     datetime.strptime(run_id, RUN_ID_FORMAT)
     return run_id
 
 
 def stage_path(root: str, layer: str, run_id: str, name: str) -> str:
+    """``<root>/<layer>/<run_id>/<name>``."""
     return f"{root.rstrip('/')}/{layer}/{run_id}/{name}"
 
 
@@ -59,4 +61,5 @@ def read_stage(
     name: str,
     fmt: str = "parquet",
 ) -> DataFrame:
+    """Read one run's table."""
     return spark.read.format(fmt).load(stage_path(root, layer, run_id, name))

@@ -9,6 +9,7 @@ RAW_TABLES = ("games", "games_metadata", "recommendations", "users")
 
 
 def table_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
