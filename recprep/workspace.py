@@ -24,20 +24,24 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    When unset on a local session a fresh folder is created and registered
-    as the checkpoint directory; on a cluster the setting is required.
+    Without that setting the context's checkpoint folder is used if one was
+    set; failing both, a local session gets a fresh temporary folder
+    (registered as its checkpoint folder), while a cluster session must
+    name one.
     """
     found = _conf(spark, "spark.checkpoint.dir")
     if found:
         return found.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="recprep-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -48,7 +52,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared target and return it."""
     folder = shared_dir(spark)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 

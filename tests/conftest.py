@@ -20,9 +20,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     conf = session.sparkContext.getConf()
-    if not (session.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)):
-        folder = tempfile.mkdtemp(prefix="recprep-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not (conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recprep-test-"))
     yield session
 
 
