@@ -1,7 +1,8 @@
 """Physical plans: predicates reach the Parquet scan, scans read only the
-columns a query needs, and cleaning stays in code-generated stages."""
+columns a query needs, cleaning stays in code-generated stages, and
+per-group top-k keeps only k rows per group before its shuffle."""
 
-from recprep.plans import clean, reports, tags
+from recprep.plans import clean, profiles, reports, tags
 
 
 def plan_text(df):
@@ -37,3 +38,12 @@ def test_cleaning_runs_in_generated_code(spark, sf001):
     for marker in ("Filter", "HashAggregate", "Project"):
         nodes = [line for line in lines if marker in line.split("[")[0]]
         assert nodes and all("*(" in line for line in nodes), marker
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
+    # A group holding most rows sends at most k rows per task to the
+    # shuffle, not all of its rows.
+    lines = plan_text(profiles.top_values(spark, sf001)).splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(table_name" in line]
+    assert partial and exchanges and min(exchanges) < min(partial)
