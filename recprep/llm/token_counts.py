@@ -77,7 +77,8 @@ class WordCounts(dict):
 
         # Matches come by their end, the longest first.
         for last, (length, score) in self.automaton.iter(word):
-            close(last)
+            if done < last:
+                close(last)
             start = last + 1 - length
             score += scores[start]
             if scores[last + 1] is None or score > scores[last + 1]:
