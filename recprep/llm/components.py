@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from recprep.llm.common import settle
 
+#: Links in one partition.
+LINKS = 500_000
+
 
 def _nearest(links: DataFrame) -> DataFrame:
     """Each link with the smallest neighbour of its node ``a``, or ``a`` itself."""
@@ -14,6 +17,14 @@ def _nearest(links: DataFrame) -> DataFrame:
     return links.join(least, "a").withColumn("least", F.least("a", "least"))
 
 
+def _stored(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The stored links, in few partitions if they are few, and their fingerprint."""
+    stored = settle(links)
+    mark = F.xxhash64("a", "b").cast("decimal(38,0)")
+    state = tuple(stored.agg(F.count("*"), F.sum(mark)).first())
+    return stored.coalesce(state[0] // LINKS + 1), state
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``, both longs.
 
@@ -22,16 +33,16 @@ def components(links: DataFrame) -> DataFrame:
     then from smaller neighbours, so long chains halve each round. Links of a
     node to itself and repeated links do no harm; NULLs are not allowed.
     """
-    tree = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .filter("a > b").distinct())
-    while True:
+    after, state = _stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                           .filter("a > b").distinct())
+    before = None
+    while state != before:
+        tree, before = after, state
         both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        upper = _nearest(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        upper = _nearest(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         near = _nearest(upper)
         lower = near.select("b", "least").unionByName(near.select(F.col("a").alias("b"), "least"))
-        after = settle(lower.filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        if not after.exceptAll(tree).head(1) and not tree.exceptAll(after).head(1):
-            break
-        tree = after
+        after, state = _stored(
+            lower.filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
     return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
