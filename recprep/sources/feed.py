@@ -17,35 +17,42 @@ from pyspark.sql import functions as F
 METADATA_SCHEMA = "app_id bigint, description string, tags array<string>"
 
 
+def _wrapped(line: Column) -> Column:
+    """The line as one field of an object, so that nothing may follow the record."""
+    return F.concat(F.lit('{"record":'), line, F.lit(',"line_end":true}'))
+
+
 def _field_kind(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.record.{field}", "variant"))
 
 
 def line_is_good(line: Column) -> Column:
     """True when ``line`` is a metadata record of the declared shape."""
-    v = F.try_parse_json(line)
+    v = F.try_parse_json(_wrapped(line))
     app = _field_kind(v, "app_id")
     desc = _field_kind(v, "description")
     tags = _field_kind(v, "tags")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    # try_parse_json tolerates text after the object; a record must end it.
-    ends_object = F.rtrim(line).endswith("}")
+    record = F.schema_of_variant(F.try_variant_get(v, "$.record", "variant"))
+    is_object = F.coalesce(record.startswith("OBJECT<"), F.lit(False))
+    # Two fields exactly: the line held one value and its end was reached.
+    ends = F.coalesce(F.try_variant_get(v, "$.line_end", "boolean"), F.lit(False)) & F.coalesce(
+        F.size(F.json_object_keys(_wrapped(line))) == 2, F.lit(False))
     ok_app = app.isNull() | app.isin("VOID", "BIGINT")
     ok_desc = desc.isNull() | desc.isin("VOID", "STRING")
     ok_tags = tags.isNull() | tags.isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>")
-    return is_object & ends_object & ok_app & ok_desc & ok_tags
+    return is_object & ends & ok_app & ok_desc & ok_tags
 
 
 def judge_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_good`` (boolean) and the typed fields to every feed line."""
     line = F.col(line_col)
-    v = F.try_parse_json(line)
+    v = F.try_parse_json(_wrapped(line))
     return feed.select(
         "*",
         line_is_good(line).alias("_good"),
-        F.try_variant_get(v, "$.app_id", "bigint").alias("_app_id"),
-        F.try_variant_get(v, "$.description", "string").alias("_description"),
-        F.try_variant_get(v, "$.tags", "array<string>").alias("_tags"),
+        F.try_variant_get(v, "$.record.app_id", "bigint").alias("_app_id"),
+        F.try_variant_get(v, "$.record.description", "string").alias("_description"),
+        F.try_variant_get(v, "$.record.tags", "array<string>").alias("_tags"),
     )
 
 

@@ -94,14 +94,14 @@ def test_tag_lists(spark, tags, synonyms, expected):
     assert df.select(normalize_tag_list("t", syn)).first()[0] == expected
 
 
-def test_tag_key_matches_python_rules(spark):
-    # Python's own lower/strip/whitespace rules, applied to every tag key.
-    import re
-
-    raw = [" Open  World", "Co - op", " Rogue-Lite\u0085", "ÄÖÜ  ß", "a​b", "--x--", "\x1c y \x1f"]
-    df = one_col(spark, raw, "string").select(tag_key(F.col("v")))
-    expected = [re.sub(r"[\s\-]+", " ", t.lower().strip()).replace(" ", "-") for t in raw]
-    assert [r[0] for r in df.collect()] == expected
+def test_tag_keys(spark):
+    expected = {
+        " Open  World": "open-world", "Co - op": "co-op", " Rogue-Lite\u0085": "rogue-lite",
+        "\u00c4\u00d6\u00dc  \u00df": "\u00e4\u00f6\u00fc-\u00df", "a\u200bb": "a\u200bb",
+        "--x--": "-x-", "\x1c y \x1f": "y",
+    }
+    rows = one_col(spark, list(expected), "string").select("v", tag_key(F.col("v")).alias("key")).collect()
+    assert {r["v"]: r["key"] for r in rows} == expected
 
 
 def test_encoder_texts(spark):

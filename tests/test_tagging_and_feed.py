@@ -1,3 +1,4 @@
+import pytest
 """Synonym paths agree; metadata lines are judged exactly."""
 
 
@@ -54,3 +55,14 @@ def test_feed_judgement(spark):
     first = [r for r in good_rows if r["app_id"] == 1][0]
     assert first["description"] == "aé" and first["tags"] == ["x", None]
     assert "_corrupt_record" not in good.columns
+
+
+@pytest.mark.parametrize("line,good", [
+    ('{"app_id": 1}', True), ('{"app_id": 1}\t', True), ('{"app_id": 1}\r', True),
+    ('{"app_id": 1}{"app_id": 2}', False), ('{"app_id": 3} junk}', False),
+    ('{"app_id": 1}, "more": {"app_id": 2}', False), ('[{"app_id": 1}]', False), ("null", False), ("", False),
+])
+def test_a_line_holds_exactly_one_record(spark, line, good):
+    from recprep.sources.feed import judge_lines
+
+    assert judge_lines(spark.createDataFrame([(line,)], "line string")).first()["_good"] is good
