@@ -25,6 +25,8 @@ RULES = {
     "word_length": "CASE WHEN word_chars < 3 * n_words OR word_chars > 10 * n_words THEN -1"
                    " WHEN word_chars BETWEEN 4 * n_words AND 7 * n_words THEN 1 ELSE 0 END",
 }
+#: Least share of good rows that a voting rule calls good.
+LEAST_RIGHT = 0.99
 #: Three-word windows in order of their fingerprint, with their places.
 _SORTED = "sort_array(transform(windows, (h, i) -> struct(h, i)))"
 _REPEATED = """sort_array(filter(transform(sorted, (x, j) -> IF(
@@ -67,11 +69,12 @@ def fit_accuracies(votes: DataFrame, rules: list[str], rounds: int = 50) -> dict
     A rule has two accuracies: how often it says good of good rows and bad of
     bad rows, when it votes. There are at most 3 ** rules different vote
     patterns, so the corpus is first counted by pattern, and all rounds run in
-    one expression over those. Rules start as rarely wrong about good rows
-    and as finding half of the bad ones. An empty table gives these values.
+    one expression over those. Rules are made to speak against a text only
+    with good reason, so at most one good row in a hundred may be called bad;
+    they start as finding half of the bad ones. An empty table gives these values.
     """
     patterns = votes.groupBy(*rules).agg(F.count("*").cast("double").alias("n"))
-    state = ", ".join(["0.5D"] + ["0.95D, 0.5D"] * len(rules))
+    state = ", ".join(["0.5D"] + [f"{LEAST_RIGHT}D, 0.5D"] * len(rules))
     odds = " + ".join(["ln(s[0] / (1 - s[0]))"] + [
         f"CASE p.{r} WHEN 1 THEN ln(s[{i}] / (1 - s[{i + 1}])) WHEN -1 THEN ln((1 - s[{i}]) / s[{i + 1}]) ELSE 0 END"
         for i, r in zip(range(1, 2 * len(rules), 2), rules, strict=True)])
@@ -81,7 +84,8 @@ def fit_accuracies(votes: DataFrame, rules: list[str], rounds: int = 50) -> dict
     share = "(" + summed + " + 1) / (" + summed + " + 2)"
     shares = [share.format("p.n * g", "p.n")]
     for rule in rules:
-        shares.append(share.format(f"IF(p.{rule} = 1, p.n * g, 0)", f"abs(p.{rule}) * p.n * g"))
+        on_good = share.format(f"IF(p.{rule} = 1, p.n * g, 0)", f"abs(p.{rule}) * p.n * g")
+        shares.append(f"greatest({LEAST_RIGHT}D, {on_good})")
         shares.append(share.format(f"IF(p.{rule} = -1, p.n * (1 - g), 0)", f"abs(p.{rule}) * p.n * (1 - g)"))
     update = f"transform(array({posterior}), good -> array({', '.join(shares)}))[0]"
     fitted = patterns.agg(F.collect_list(F.struct(*rules, "n")).alias("patterns")).select(
