@@ -61,7 +61,7 @@ def reviews_for_unknown_games(spark: SparkSession, source_dir: str) -> DataFrame
 def users_without_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean user rows whose user_id has no clean review."""
     clean = clean_all(read_inputs(spark, source_dir))
-    reviewers = clean["recommendations"].select("user_id")
+    reviewers = clean["recommendations"].select("user_id").distinct()
     return clean["users"].join(reviewers, "user_id", "left_anti")
 
 

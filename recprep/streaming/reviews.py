@@ -119,17 +119,18 @@ def start_daily_counts(raw: DataFrame, sink: str, checkpoint: str, lateness: str
     """Clean reviews counted per review day, finalised by a watermark.
 
     A day's count is appended once the watermark (latest review date seen
-    minus ``lateness``) passes the end of that day; reviews dated before the
+    minus ``lateness``) passes that day; reviews dated before the
     watermark when they arrive are dropped as too late. Days still open
     when a run stops stay in the checkpointed state and are appended by a
     later run once newer reviews move the watermark past them.
     """
     clean = clean_review_stream(raw).where(F.col("date").isNotNull())
+    # Midnight of the review date in the session's zone, so a day stays that day.
     timed = clean.withColumn("event_time", F.col("date").cast("timestamp"))
     counts = (timed.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 day").alias("w"))
+              .groupBy("event_time")
               .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("is_recommended")).alias("recommended")))
-    out = counts.select(F.col("w.start").cast("date").alias("day"), "reviews", "recommended")
+    out = counts.select(F.col("event_time").cast("date").alias("day"), "reviews", "recommended")
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
