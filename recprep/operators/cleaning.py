@@ -67,6 +67,12 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def kept_rows(df: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Complete rows, one copy of each unless ``keep_repeats``."""
+    complete = drop_incomplete(df)
+    return complete if keep_repeats else dedupe_rows(complete)
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse the named text columns strictly; other columns pass through."""
     return df.withColumns({c: parse_as(F.col(f"`{c}`"), t) for c, t in types.items()})
@@ -87,25 +93,25 @@ def typed_select(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return stripped.select(*[parse_stripped(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()])
 
 
-def clean_games(raw: DataFrame) -> DataFrame:
+def clean_games(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Complete, de-duplicated, typed catalogue with rating coded 0-8."""
-    kept = dedupe_rows(drop_incomplete(raw.select(*GAME_TYPES)))
+    kept = kept_rows(raw.select(*GAME_TYPES), keep_repeats)
     typed = typed_select(kept, GAME_TYPES)
     return typed.withColumn("rating", encode_ordinal(F.col("rating")))
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
+def clean_reviews(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Complete, de-duplicated, typed user reviews."""
-    kept = dedupe_rows(drop_incomplete(raw.select(*REVIEW_TYPES)))
+    kept = kept_rows(raw.select(*REVIEW_TYPES), keep_repeats)
     return typed_select(kept, REVIEW_TYPES)
 
 
-def clean_users(raw: DataFrame) -> DataFrame:
+def clean_users(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Complete, de-duplicated user profiles with integer counts."""
-    kept = dedupe_rows(drop_incomplete(raw.select(*USER_TYPES)))
+    kept = kept_rows(raw.select(*USER_TYPES), keep_repeats)
     return typed_select(kept, USER_TYPES)
 
 
-def kept_metadata(raw: DataFrame) -> DataFrame:
+def kept_metadata(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Metadata rows after the completeness filter and de-duplication."""
-    return dedupe_rows(drop_incomplete(raw.select("app_id", "description", "tags")))
+    return kept_rows(raw.select("app_id", "description", "tags"), keep_repeats)

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.operators.activity import catalogue, user_features
-from recprep.operators.embedding import HashingEncoder, OnnxSentenceEncoder, embed_distinct_texts
+from recprep.operators.embedding import OnnxSentenceEncoder, embed_distinct_texts
 from recprep.operators.neighbours import top_k_neighbours
 from recprep.operators.validation import game_feature_checks, user_feature_checks
 from recprep.plans import pipeline
 from recprep.plans.inputs import clean_all, read_inputs
 from recprep.sources.snapshots import new_run_id, read_stage
-from recprep.workspace import fresh_dir
-
-log = logging.getLogger("recprep.features")
 from recprep.plans.sql import CLEAN_TABLES_SQL as _C
+from recprep.workspace import fresh_dir
 
 
 CATALOGUE_INPUTS = ("games", "games_metadata")
@@ -82,19 +78,17 @@ EMBEDDING_INPUTS_SQL = _C + (
 
 
 # Session setting naming a folder with model.onnx and tokenizer.json of the
-# sentence encoder; without it the offline hashing encoder is used (logged).
+# sentence encoder, for callers that pass no encoder.
 ENCODER_DIR_CONF = "spark.recprep.encoder.modelDir"
 EMBEDDING_DIM = 384
 
 
 def session_encoder(spark: SparkSession):
-    """The encoder chosen by the session: the ONNX model when configured,
-    otherwise the deterministic hashing encoder, with a warning."""
+    """The sentence encoder named by the session; an error if it names none."""
     model_dir = spark.conf.get(ENCODER_DIR_CONF, None)
-    if model_dir:
-        return OnnxSentenceEncoder(model_dir)
-    log.warning("%s is not set: embedding with the offline hashing encoder", ENCODER_DIR_CONF)
-    return HashingEncoder(dim=EMBEDDING_DIM)
+    if not model_dir:
+        raise ValueError(f"pass an encoder or set {ENCODER_DIR_CONF} to the folder of a sentence encoder")
+    return OnnxSentenceEncoder(model_dir)
 
 
 def _catalogue_run(spark: SparkSession, source_dir: str) -> tuple[str, str]:
@@ -103,26 +97,25 @@ def _catalogue_run(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     return root, run_id
 
 
-def embed_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+def embed_texts(spark: SparkSession, source_dir: str, encoder=None) -> DataFrame:
     """Every distinct encoder text of the catalogue with its vector."""
     clean = clean_all(read_inputs(spark, source_dir))
     texts = pipeline.embedding_inputs(catalogue(clean["games"], clean["games_metadata"]))
-    both = texts.select(F.col("description_text").alias("text")).unionByName(
-        texts.select(F.col("tags_text").alias("text")))
-    return embed_distinct_texts(both, session_encoder(spark))
+    both = texts.select(F.explode(F.array("description_text", "tags_text")).alias("text"))
+    return embed_distinct_texts(both, encoder or session_encoder(spark))
 
 
-def build_game_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_game_features(spark: SparkSession, source_dir: str, encoder=None) -> DataFrame:
     """Clean, build the catalogue, embed it; read the feature table back."""
     root, run_id = _catalogue_run(spark, source_dir)
-    pipeline.build_game_features(spark, root, run_id, session_encoder(spark))
+    pipeline.build_game_features(spark, root, run_id, encoder or session_encoder(spark))
     return read_stage(spark, root, "featurestore", run_id, "game_features")
 
 
-def validate_game_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_game_features(spark: SparkSession, source_dir: str, encoder=None) -> DataFrame:
     """Checks of a freshly built game feature table against its catalogue."""
     root, run_id = _catalogue_run(spark, source_dir)
-    pipeline.build_game_features(spark, root, run_id, session_encoder(spark))
+    pipeline.build_game_features(spark, root, run_id, encoder or session_encoder(spark))
     feats = read_stage(spark, root, "featurestore", run_id, "game_features")
     cat = read_stage(spark, root, "joined", run_id, "games")
     return game_feature_checks(feats, cat, EMBEDDING_DIM)
@@ -147,7 +140,7 @@ def similar_games(features: DataFrame, k: int = 10) -> DataFrame:
                       F.col("score").alias("similarity"))
 
 
-def similar_games_by_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
+def similar_games_by_embedding(spark: SparkSession, source_dir: str, encoder=None) -> DataFrame:
     """The ten most similar other games of every game, by description."""
-    feats = build_game_features(spark, source_dir)
+    feats = build_game_features(spark, source_dir, encoder)
     return similar_games(feats)

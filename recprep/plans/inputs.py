@@ -18,6 +18,7 @@ class RawInputs:
     recommendations: DataFrame
     users: DataFrame
     tag_synonyms: DataFrame | None = None
+    bad_metadata_lines: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -39,16 +40,20 @@ def read_inputs(spark: SparkSession, source_dir: str, with_synonyms: bool = True
     )
 
 
-def clean_metadata(raw: DataFrame, synonyms: DataFrame | None) -> DataFrame:
+def clean_metadata(raw: DataFrame, synonyms: DataFrame | None, keep_repeats: bool = False) -> DataFrame:
     """Complete, de-duplicated metadata with normalised tag lists."""
-    return normalize_tags(cleaning.kept_metadata(raw), synonyms)
+    return normalize_tags(cleaning.kept_metadata(raw, keep_repeats), synonyms)
 
 
-def clean_all(inputs: RawInputs) -> dict[str, DataFrame]:
-    """The four clean tables as lazy plans, keyed by table name."""
+def clean_all(inputs: RawInputs, keep_repeats: bool = False) -> dict[str, DataFrame]:
+    """The four clean tables as lazy plans, keyed by table name.
+
+    With ``keep_repeats`` repeated rows stay, which saves a shuffle of whole
+    rows where they cannot change the result, as in ranges and distinct counts.
+    """
     return {
-        "games": cleaning.clean_games(inputs.games),
-        "games_metadata": clean_metadata(inputs.games_metadata, inputs.tag_synonyms),
-        "recommendations": cleaning.clean_reviews(inputs.recommendations),
-        "users": cleaning.clean_users(inputs.users),
+        "games": cleaning.clean_games(inputs.games, keep_repeats),
+        "games_metadata": clean_metadata(inputs.games_metadata, inputs.tag_synonyms, keep_repeats),
+        "recommendations": cleaning.clean_reviews(inputs.recommendations, keep_repeats),
+        "users": cleaning.clean_users(inputs.users, keep_repeats),
     }

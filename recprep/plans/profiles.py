@@ -27,8 +27,8 @@ def _raw(spark, source_dir) -> dict[str, DataFrame]:
     return read_inputs(spark, source_dir, with_synonyms=False).tables()
 
 
-def _clean(spark, source_dir) -> dict[str, DataFrame]:
-    return clean_all(read_inputs(spark, source_dir))
+def _clean(spark, source_dir, keep_repeats=False) -> dict[str, DataFrame]:
+    return clean_all(read_inputs(spark, source_dir), keep_repeats)
 
 
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct non-NULL values of every clean column."""
-    return profiling.per_table(_clean(spark, source_dir), profiling.cardinality)
+    return profiling.per_table(_clean(spark, source_dir, keep_repeats=True), profiling.cardinality)
 
 
 def approx_cardinality(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -99,14 +99,14 @@ def approx_cardinality(spark: SparkSession, source_dir: str, rsd: float = 0.01)
     with the default relative standard deviation of 1 % an error of 5 % is
     more than five standard deviations away.
     """
-    out = profiling.per_table(_clean(spark, source_dir), profiling.cardinality, approx=True, rsd=rsd)
+    out = profiling.per_table(_clean(spark, source_dir, keep_repeats=True), profiling.cardinality, approx=True, rsd=rsd)
     return out.withColumnRenamed("distinct_count", "approx_distinct")
 
 
 def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest and latest value of each temporal clean column."""
     parts = {}
-    for name, df in _clean(spark, source_dir).items():
+    for name, df in _clean(spark, source_dir, keep_repeats=True).items():
         cols = profiling.columns_of_kind(df, "temporal")
         if cols:
             parts[name] = df.select(*[F.col(c).cast("date").alias(c) for c in cols])
@@ -115,7 +115,7 @@ def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row of per-column minimum and maximum of clean reviews."""
-    return profiling.value_ranges_wide(_clean(spark, source_dir)["recommendations"])
+    return profiling.value_ranges_wide(_clean(spark, source_dir, keep_repeats=True)["recommendations"])
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,8 +112,14 @@ def approx_hours_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
 
 
 def sample_reviews(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample of clean reviews; each row kept with ``fraction``."""
-    return _reviews(spark, source_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Random sample of clean reviews; each row kept with ``fraction``.
+
+    Raw rows are chosen by a hash of their stored text and the seed, so a seed
+    gives the same sample however the rows are spread over tasks.
+    """
+    raw = read_table(spark, source_dir, "recommendations").select(*cleaning.REVIEW_TYPES)
+    place = F.pmod(F.xxhash64(F.lit(seed), F.to_json(F.struct("*"))), F.lit(1_000_000_000))
+    return cleaning.clean_reviews(raw.where(place < round(fraction * 1_000_000_000)))
 
 
 # Equivalent SQL (DuckDB) over the raw tables.

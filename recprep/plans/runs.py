@@ -26,10 +26,10 @@ STAGE_TABLES = (
 )
 
 
-def run_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_end_to_end(spark: SparkSession, source_dir: str, encoder=None) -> DataFrame:
     """Run every stage under a new run id in a fresh root; table row counts."""
     root = fresh_dir(spark, "runs")
-    return pipeline.run_end_to_end(spark, read_inputs(spark, source_dir), root, session_encoder(spark))
+    return pipeline.run_end_to_end(spark, read_inputs(spark, source_dir), root, encoder or session_encoder(spark))
 
 
 def committed(spark: SparkSession, path: str) -> bool:

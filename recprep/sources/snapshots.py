@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RUN_ID_FORMAT = "%Y-%m-%dT%H-%M-%S"
-LAYERS = ("raw", "clean", "joined", "featurestore")
+LAYERS = ("raw", "quarantine", "clean", "joined", "featurestore")
 
 
 def new_run_id(now: datetime | None = None) -> str:

@@ -50,7 +50,12 @@ def test_sample_size_and_membership(spark, sf01):
     k = sample.count()
     assert abs(k - 0.01 * n) <= 5 * math.sqrt(0.0099 * n) + 1
     assert sample.exceptAll(clean).count() == 0
-    assert sorted(map(str, sample.collect())) == sorted(map(str, reports.sample_reviews(spark, sf01).collect()))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    again = sorted(map(str, reports.sample_reviews(spark, sf01).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(str, sample.collect())) == again
+    assert again != sorted(map(str, reports.sample_reviews(spark, sf01, seed=8).collect()))
 
 
 def test_dense_ids(spark):

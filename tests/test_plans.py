@@ -2,6 +2,8 @@
 columns a query needs, cleaning stays in code-generated stages, and
 per-group top-k keeps only k rows per group before its shuffle."""
 
+import pytest
+
 from recprep.plans import clean, profiles, reports, tags
 
 
@@ -47,3 +49,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(table_name" in line]
     assert partial and exchanges and min(exchanges) < min(partial)
+
+
+def test_ranges_need_no_shuffle_of_whole_rows(spark, sf001):
+    assert "hashpartitioning" not in plan_text(profiles.profile_ranges(spark, sf001))
+
+
+def test_no_encoder_is_an_error(spark, sf001):
+    from recprep.plans.features import embed_texts
+
+    with pytest.raises(ValueError, match="encoder"):
+        embed_texts(spark, sf001)

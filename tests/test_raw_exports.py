@@ -3,7 +3,7 @@
 import os
 
 from recprep.plans import pipeline
-from recprep.sources.files import read_json_lines, read_raw_exports
+from recprep.sources.files import read_csv_text, read_json_lines, read_raw_exports
 from recprep.sources.snapshots import read_stage
 
 # Invented export files covering repeats, blanks, bad values and a bad line.
@@ -60,9 +60,24 @@ def test_clean_from_raw_files(spark, tmp_path):
     assert counts == {"games": (6, 4), "games_metadata": (5, 3), "recommendations": (7, 5), "users": (4, 3)}
     meta = read_stage(spark, str(tmp_path / "lake"), "clean", "2024-01-01T00-00-00", "games_metadata")
     tags = {r["app_id"]: r["tags"] for r in meta.collect()}
+    bad = read_stage(spark, str(tmp_path / "lake"), "quarantine", "2024-01-01T00-00-00", "games_metadata")
+    assert [r["line"] for r in bad.collect()] == ["{bad"]
     assert tags[1] == ["open-world", "open-world", "Cooperative"] and tags[3] == [] and tags[9] == ["rpg"]
 
 
+def test_csv_files_with_different_column_orders(spark, tmp_path):
+    # Invented users; the second file swaps columns, the third has one more.
+    folder = tmp_path / "users of a day.csv"
+    folder.mkdir()
+    for name, text in {"a.csv": "user_id,products,reviews\nu1,6,3\n", "b c.csv": "reviews,user_id,products\n1,u2,0\n",
+                       "d.csv": "user_id,note,products,reviews\nu3,x,4,2\n", "empty.csv": ""}.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    columns = ("user_id", "products", "reviews")
+    rows = read_csv_text(spark, str(folder), columns).collect()
+    assert sorted(map(tuple, rows)) == [("u1", "6", "3"), ("u2", "0", "1"), ("u3", "4", "2")]
+    assert set(read_csv_text(spark, str(folder)).columns) == {*columns, "note"}
+
+
 def test_json_lines_quarantine(spark, tmp_path):
     folder = str(tmp_path / "raw")
     write_files(folder)

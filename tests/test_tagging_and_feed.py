@@ -1,6 +1,6 @@
-import pytest
 """Synonym paths agree; metadata lines are judged exactly."""
 
+import pytest
 
 from recprep.operators.tagging import normalize_tags, tag_mapping
 from recprep.sources.feed import split_feed
