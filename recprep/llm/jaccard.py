@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recprep.llm.common import settle, slices
@@ -117,13 +117,20 @@ def _digests(width: int):
 
 
 def _sets(width: int):
-    """Task function: members of blocks with their shingle sets."""
+    """Task function: members of blocks with their shingle sets, repeated rows once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, 200):
+            new = []
+            for row, node in enumerate(batch["node"].to_pylist()):
+                if node not in seen:
+                    seen.add(node)
+                    new.append(row)
+            batch = batch.take(pa.array(new, pa.int64()))
             sets = shingle_sets(batch["text"].to_pylist(), width)
             yield pa.record_batch({
-                "node": batch["node"], "block": batch["block"],
+                "node": batch["node"], "block": batch["block"], "tiles": batch["tiles"],
                 "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
             })
 
@@ -171,14 +178,22 @@ def _link(percent: int):
     """Task function: the links of one tile."""
 
     def run(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
-        links = links_in_tile(tile["node"].to_numpy(), sets, percent)
+        # A repeated row may come once from every task that read it.
+        nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
+        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].take(pa.array(rows)).to_pylist()]
+        links = links_in_tile(nodes, sets, percent)
         a, b = zip(*links, strict=True) if links else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
+def _beside(neighbour, step: int) -> Column:
+    """Number of parts of the next band of a block, below or above; NULL without one."""
+    order = Window.partitionBy("block").orderBy("band")
+    return F.when(neighbour("band").over(order) == F.col("band") + step, neighbour("parts").over(order))
+
+
 def _tiled(members: DataFrame, percent: int) -> DataFrame:
     """Give every member the tiles in which it meets all sets of similar size.
 
@@ -188,16 +203,15 @@ def _tiled(members: DataFrame, percent: int) -> DataFrame:
     """
     band = F.floor(F.log("n_shingles") / -math.log(percent / 100)).cast("int")
     members = members.withColumn("band", band)
-    large = members.groupBy("block").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > TILE_SHINGLES)
+    # A block has few bands, as they grow geometrically.
+    block = Window.partitionBy("block")
     cells = (
-        members.join(large.select("block"), "block", "left_semi").groupBy("block", "band")
-        .agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("parts"))
+        members.groupBy("block", "band").agg(F.sum("n_shingles").alias("content"))
+        .withColumn("total", F.sum("content").over(block)).filter(F.col("total") > TILE_SHINGLES)
+        .withColumn("parts", F.ceil(F.col("content") / TILE_SHINGLES).cast("int"))
+        .withColumn("below", _beside(F.lag, -1)).withColumn("above", _beside(F.lead, 1))
+        .select("block", "band", "parts", "below", "above")
     )
-    around = cells
-    for name, shift in (("below", 1), ("above", -1)):
-        around = around.join(
-            cells.select("block", (F.col("band") + shift).alias("band"), F.col("parts").alias(name)),
-            ["block", "band"], "left")
     tiles = F.expr("""
         CASE WHEN parts IS NULL THEN array(struct(0 AS low, 0 AS i, 0 AS j)) ELSE concat(
             transform(sequence(0, parts - 1), x -> struct(band AS low, least(x, part) AS i, greatest(x, part) AS j)),
@@ -205,9 +219,9 @@ def _tiled(members: DataFrame, percent: int) -> DataFrame:
             transform(IF(below IS NULL, array(), sequence(0, below - 1)), x -> struct(band - 1 AS low, x AS i, -1 - part AS j))
         ) END""")
     return (
-        members.join(around, ["block", "band"], "left")
+        members.join(cells, ["block", "band"], "left")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))).cast("int"))
-        .select("node", "block", F.explode(tiles).alias("tile"))
+        .select("node", "block", tiles.alias("tiles"))
     )
 
 
@@ -236,12 +250,13 @@ def _with_components(rows: DataFrame, width: int, percent: int) -> DataFrame:
     blocks = components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     members = settle(blocks.select("node", F.col("component").alias("block"))
                      .join(classes.select("node", "n_shingles"), "node"))
+    tile = "struct<low:int,i:int,j:int>"
     sets = (
-        rows.select(F.col("row_id").alias("node"), "text").join(members.select("node", "block"), "node")
-        .mapInArrow(_sets(width), "node long, block long, shingles binary").dropDuplicates(["node"])
+        rows.select(F.col("row_id").alias("node"), "text").join(_tiled(members, percent), "node")
+        .mapInArrow(_sets(width), f"node long, block long, tiles array<{tile}>, shingles binary")
+        .select("node", "block", "shingles", F.explode("tiles").alias("tile"))
     )
-    tiles = sets.join(_tiled(members, percent), ["node", "block"])
-    links = tiles.groupBy("block", "tile").applyInArrow(_link(percent), "a long, b long")
+    links = sets.groupBy("block", "tile").applyInArrow(_link(percent), "a long, b long")
     linked = components(links)
     named = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least_doc").alias("component_id"))

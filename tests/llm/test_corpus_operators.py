@@ -96,13 +96,17 @@ def test_later_line_runs_go_and_originals_stay(spark):
     assert rows[4].endswith(prose(9, 60))
 
 
-def test_components_follow_chains(spark):
+@pytest.mark.parametrize("links_in_partition", [5, 500_000])
+def test_components_follow_chains(spark, monkeypatch, links_in_partition):
+    monkeypatch.setattr("recprep.llm.components.LINKS", links_in_partition)
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 30), (40, 30)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(21)} | {30: 30, 40: 30}
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("tile_shingles", [300, jaccard.TILE_SHINGLES])
+def test_similar_documents_match_brute_force(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile_shingles)
     rng = random.Random(4)
     texts = []
     for group in range(12):
