@@ -15,6 +15,8 @@ from recprep.workspace import fresh_dir
 
 #: Texts less like every language than this are not language.
 MIN_LANGUAGE_SCORE = 0.05
+#: Near copies share this percentage of their runs of so many words.
+COPY_WORDS, COPY_PERCENT = 5, 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return jaccard.drop_similar(docs)
+    return jaccard.drop_similar(docs, COPY_WORDS, COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

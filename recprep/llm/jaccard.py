@@ -6,8 +6,8 @@ compared in tiles that hold sets of similar size. In a tile, hashed bitmaps
 give an upper bound on the overlap of two sets; the pairs that pass are
 decided by exact intersection of the sorted sets.
 
-The keys miss a pair at the default threshold with a probability of 3e-8,
-and closer pairs even less, so no cap or search limit is needed.
+There are enough keys to miss a pair at the threshold with a probability of
+only 3e-8, and closer pairs even less, so no cap or search limit is needed.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from recprep.llm.common import settle, slices
 from recprep.llm.components import components
 from recprep.sources.tables import read_table
 
-#: Min-hash keys per document, and min-hashes that make up one key.
-KEYS, DEPTH = 30, 5
+#: Min-hashes that make up one key, and how likely all keys may miss a pair.
+DEPTH, MISSED = 5, 3e-8
 #: Shingles that one part of a tile may hold; bounds a task's memory.
 TILE_SHINGLES = 2_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -78,13 +78,18 @@ def shingle_sets(texts: list[str | None], width: int = 4) -> list[np.ndarray]:
     return sets
 
 
-def min_hash_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """``KEYS`` keys for each non-empty set, as rows."""
+def key_count(percent: int) -> int:
+    """Keys needed so that similar sets share one, but for ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** DEPTH))
+
+
+def min_hash_keys(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """``count`` keys for each non-empty set, as rows."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    factors = np.random.default_rng(11).integers(1, 2**63, (KEYS, DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
-    keys = np.empty((len(sets), KEYS), np.uint64)
-    for k in range(KEYS):
+    factors = np.random.default_rng(11).integers(1, 2**63, (count, DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
+    keys = np.empty((len(sets), count), np.uint64)
+    for k in range(count):
         key = np.full(len(sets), k, np.uint64)
         for factor in factors[k]:
             key = _mixed(key * BASE + np.minimum.reduceat(flat * factor, starts))
@@ -92,7 +97,7 @@ def min_hash_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _digests(width: int):
+def _digests(width: int, percent: int):
     """Task function: set size, fingerprint and keys of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +106,7 @@ def _digests(width: int):
             full = [i for i, s in enumerate(sets) if len(s)]
             keys: list[list[int]] = [[] for _ in sets]
             if full:
-                for i, row in zip(full, min_hash_keys([sets[i] for i in full]).tolist(), strict=True):
+                for i, row in zip(full, min_hash_keys([sets[i] for i in full], key_count(percent)).tolist(), strict=True):
                     keys[i] = row
             digest = [
                 np.array([np.bitwise_xor.reduce(s), np.add.reduce(_mixed(s + BASE))], np.uint64).tobytes()
@@ -240,7 +245,7 @@ def similar_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
 
 
 def _with_components(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    digests = settle(rows.mapInArrow(_digests(width), DIGEST_SCHEMA))
+    digests = settle(rows.mapInArrow(_digests(width, percent), DIGEST_SCHEMA))
     # Equal sets are one class; counts merge before the shuffle.
     classes = settle(
         digests.filter("n_shingles > 0").groupBy("n_shingles", "digest")
