@@ -142,8 +142,10 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id"
     marks = runs.groupBy(F.col("row_id").alias("_marked")).agg(F.array_distinct(F.flatten(
         F.collect_set(F.expr("sequence(line, line + lines - 1)")))).alias("_drop"))
     joined = rows.join(marks, F.col("_row") == F.col("_marked"), "left")
-    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_drop", i))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    # Sets of line numbers keep the work in proportion to the text's lines.
+    left = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop")), lambda i: lines[i]), "\n"))[0]
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(left)
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
         F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).alias("n_lines_dropped"),
