@@ -7,6 +7,10 @@ interval of the suffix array whose longest common prefix is at least that
 run. The first member of each interval is the original; the run's lines are
 deleted from all others.
 
+A repeated run is covered by the shortest long enough runs inside it: those
+that start at its lines reach to the last one that fits, and those that end at
+its lines hold the rest.
+
 Ranks are fingerprints rather than places in a sorted order. Every document
 can then be ranked where it lies, and only one shuffle is needed to bring
 intervals together.
@@ -46,23 +50,28 @@ def doubled_ranks(lines: np.ndarray, longest: int) -> list[np.ndarray]:
     return levels
 
 
-def suffix_runs(texts: list[str], min_words: int) -> dict[str, np.ndarray]:
-    """Shortest run of at least ``min_words`` words from every line on.
+def shortest_runs(texts: list[str], min_words: int) -> dict[str, np.ndarray]:
+    """Shortest runs of at least ``min_words`` words from and up to every line.
 
     Returns each run's text (by index), first line and number of lines, and
-    two independent ranks that identify the run. A line from which its text
-    holds too few words has no run.
+    two independent ranks that identify the run. A run that is the shortest
+    both from its first and up to its last line is returned once. A line from
+    or up to which its text holds too few words has no such run.
     """
     split = [text.split("\n") for text in texts]
     sizes = np.array([len(lines) for lines in split])
     doc = np.repeat(np.arange(len(texts)), sizes)
     doc_end = np.cumsum(sizes)
+    doc_start = doc_end - sizes
     flat = [line.strip() for lines in split for line in lines]
     words = np.concatenate([[0], np.cumsum([len(line.split()) for line in flat])])
     ends = np.searchsorted(words, words[:-1] + min_words)
-    starts = np.flatnonzero(ends <= doc_end[doc])
-    counts = ends[starts] - starts
-    found = {"doc": doc[starts], "line": starts - (doc_end - sizes)[doc[starts]], "lines": counts}
+    begins = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    onward, back = np.flatnonzero(ends <= doc_end[doc]), np.flatnonzero(begins >= doc_start[doc])
+    width = len(words)
+    runs = np.unique(np.concatenate([onward * width + ends[onward], begins[back] * width + back + 1]))
+    starts, counts = runs // width, runs % width - runs // width
+    found = {"doc": doc[starts], "line": starts - doc_start[doc[starts]], "lines": counts}
     prints = b"".join(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in flat)
     halves = np.frombuffer(prints, np.uint64).reshape(-1, 2)
     level = np.frexp(counts.astype(float))[1] - 1
@@ -80,11 +89,11 @@ def suffix_runs(texts: list[str], min_words: int) -> dict[str, np.ndarray]:
 
 
 def _suffixes(min_words: int):
-    """Task function: documents to their ranked suffixes."""
+    """Task function: documents to their ranked runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1000):
-            found = suffix_runs([text or "" for text in batch["text"].to_pylist()], min_words)
+            found = shortest_runs([text or "" for text in batch["text"].to_pylist()], min_words)
             doc = found.pop("doc")
             yield pa.record_batch({
                 "position": batch["position"].to_numpy()[doc], "row_id": batch["row_id"].to_numpy()[doc],

@@ -96,6 +96,13 @@ def test_later_line_runs_go_and_originals_stay(spark):
     assert rows[4].endswith(prose(9, 60))
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    run = "\n".join([prose(1, 3), prose(2, 60), "a short line", "", "and another"])
+    texts = [f"before\n{run}\nafter", f"other\n{run}\nend", run]
+    rows = {r["doc_id"]: r["text"] for r in line_runs.drop_repeated_runs(docs(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "other\nend", 2: ""}
+
+
 @pytest.mark.parametrize("links_in_partition", [5, 500_000])
 def test_components_follow_chains(spark, monkeypatch, links_in_partition):
     monkeypatch.setattr("recprep.llm.components.LINKS", links_in_partition)
