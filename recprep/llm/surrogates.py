@@ -3,13 +3,14 @@
 A value gets the same replacement wherever it occurs, and different values
 get different ones. Digits are permuted by a keyed Feistel network, which
 cannot map two numbers to one. Words are drawn from a keyed hash, letter by
-letter in their own script; the replacements of the whole corpus are checked
-for collisions before they are used. Everything runs as SQL expressions.
+letter in their own script. The replacements of the whole corpus are checked
+before they are used, and values whose replacement is taken get another one.
+Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
 
-import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from recprep.llm.common import settle
 from recprep.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 #: Titles that announce a person, by the gender of the name to put there.
 TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Madame", "Frau", "Señora", "Госпожа"),
@@ -44,6 +43,8 @@ KINDS = {
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every kind holds a digit or an @, or follows a title; other texts are passed over.
 SIGN = rf"[@\p{{N}}]|\b(?:{_TITLED})\b"
+#: Attempts that keep the dashes of a secret.
+SAME_FORM = 2
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
 
@@ -73,8 +74,12 @@ def _permuted(value: str, left: str, right: str, key: str) -> str:
         struct(s.a AS a, (s.b + {second} % {right}) % {right} AS b)))"""
 
 
-def surrogate(value: str, key: str) -> str:
-    """SQL expression for the replacement of the SQL string ``value``."""
+def surrogate(value: str, key: str, free: str = "false") -> str:
+    """SQL expression for the replacement of the SQL string ``value``.
+
+    Where the SQL condition ``free`` holds, the dashes of a secret become
+    letters: one of few letters and digits has few replacements otherwise.
+    """
     seed = f"concat({key}, '|', {value}, '|')"
     # Numbers: permute the digits after a country code and put them in place.
     country = f"regexp_extract({value}, '^\\\\+[0-9]{{1,3}}(?=[ .(-])', 0)"
@@ -104,6 +109,7 @@ def surrogate(value: str, key: str) -> str:
         WHEN c rlike '[a-f]' THEN substr('abcdef', CAST({_number(f'concat({seed}, i)')} % 6 AS INT) + 1, 1)
         WHEN c rlike '[g-z]' THEN substr('{LETTERS["latin"]}', CAST({_number(f'concat({seed}, i)')} % 26 AS INT) + 1, 1)
         WHEN c rlike '[A-Z]' THEN upper(substr('{LETTERS["latin"]}', CAST({_number(f'concat({seed}, i)')} % 26 AS INT) + 1, 1))
+        WHEN {free} THEN substr('{LETTERS["latin"]}', CAST({_number(f'concat({seed}, i)')} % 26 AS INT) + 1, 1)
         ELSE c END), '')"""
     return f"""CASE WHEN {value} LIKE '%@%' THEN {email}
         WHEN {value} rlike '^[0-9]+([.][0-9]+){{3}}$' THEN {address}
@@ -124,24 +130,61 @@ def person(value: str, gender: str, key: str) -> str:
     return f"IF({value} rlike '\\\\p{{IsCyrillic}}', {named('cyrillic')}, {named('latin')})"
 
 
-def _replaced(key: str) -> str:
-    """SQL expression for ``found``: all replacements in the order of the text."""
+def _found(key: str, attempt: str = "0") -> str:
+    """SQL expression for the values ``found``, each with the gender of the
+    title before it (NULL without one), its attempt and the key of that."""
+    before = "right(get(gaps, i), 12)"
     female = "|".join(TITLES["female"])
-    gender = f"IF(get(gaps, i) rlike {_sql(f'({female})[.]? $')}, 'female', 'male')"
-    titled = f"get(gaps, i) rlike {_sql(f'({_TITLED})[.]? $')}"
-    return f"transform(found, (v, i) -> IF({titled}, {person('v', gender, key)}, {surrogate('v', key)}))"
+    gender = f"""CASE WHEN {before} rlike {_sql(f'({female})[.]? $')} THEN 'female'
+        WHEN {before} rlike {_sql(f'({_TITLED})[.]? $')} THEN 'male' END"""
+    return f"""transform(transform(found, (v, i) -> struct(v, {gender} AS gender, {attempt} AS attempt)),
+        x -> struct(x.v, x.gender, x.attempt, concat({_sql(f'{key}/')}, x.attempt) AS key))"""
+
 
+def _replaced(found: str) -> str:
+    """SQL expression for the replacements of an array made by ``_found``."""
+    return f"""transform({found}, x -> IF(x.gender IS NULL,
+        {surrogate('x.v', 'x.key', f'x.attempt > {SAME_FORM}')}, {person('x.v', 'x.gender', 'x.key')}))"""
 
-def replace_personal_data(docs: DataFrame, key: str, tries: int = 5) -> DataFrame:
+
+def later_attempts(values: DataFrame, key: str) -> DataFrame | None:
+    """``v, attempt`` of the values whose first replacement is taken.
+
+    Takes distinct ``values(v, gender)``. With these attempts no two values
+    share a replacement, and none is itself a value. None if all can keep
+    their first one.
+    """
+    later = None
+    for attempt in count(1):
+        tried = values.withColumn("attempt", F.lit(0)) if later is None else (
+            values.join(later, "v", "left").withColumn("attempt", F.coalesce("attempt", F.lit(0))))
+        tried = tried.withColumn("x", F.array(F.struct(
+            "v", "gender", "attempt", F.concat(F.lit(f"{key}/"), F.col("attempt").cast("string")).alias("key"))))
+        made = tried.select(F.expr(f"{_replaced('x')}[0]").alias("name"), F.struct("attempt", "v").alias("owner"))
+        real = values.select(F.col("v").alias("name"), F.struct(F.lit(-1).alias("attempt"), "v").alias("owner"))
+        # A name belongs to the real value, or else to the one that had it first.
+        lost = settle(
+            made.unionByName(real).groupBy("name").agg(F.collect_set("owner").alias("owners"))
+            .filter("size(owners) > 1")
+            .select(F.explode(F.array_remove("owners", F.array_min("owners"))).alias("owner"))
+            .select("owner.v", F.lit(attempt).alias("attempt")).distinct())
+        if lost.isEmpty():
+            return later
+        later = lost if later is None else settle(
+            later.unionByName(lost).groupBy("v").agg(F.max("attempt").alias("attempt")))
+
+
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace mail addresses, phone, card and account numbers, network
     addresses, secrets and titled names in ``docs.text``.
 
     Returns all columns of ``docs`` plus ``n_replaced``; a column of that name
-    is replaced. The same ``key`` gives the same replacements again. If two
-    values would share a replacement, or a replacement is itself a value of
-    the corpus, the key is varied up to ``tries`` times and the variant with
-    the fewest such cases is used. A person is recognised by the title before
-    the name. NULL stays NULL; repeated rows get equal texts.
+    is replaced. The same ``key`` gives the same replacements again for the
+    same corpus. No two values share a replacement, and no replacement is
+    itself a value of the corpus: values for which this fails are replaced
+    anew, with another key each time, until it holds. A person is recognised
+    by the title before the name. NULL stays NULL; repeated rows get equal
+    texts.
     """
     kept = [c for c in docs.columns if c != "n_replaced"]
     pattern = _sql(ANY)
@@ -153,27 +196,21 @@ def replace_personal_data(docs: DataFrame, key: str, tries: int = 5) -> DataFram
     )
     # Equal values merge before the shuffle, so a value found everywhere is no hot key.
     values = settle(
-        parts.filter("size(found) > 0")
-        .select(F.explode(F.expr("transform(found, (v, i) -> struct(v, right(get(gaps, i), 12) AS before))")).alias("x"))
-        .groupBy("x.v").agg(F.min("x.before").alias("before")))
-    best = None
-    for attempt in range(tries):
-        varied = _sql(f"{key}/{attempt}")
-        pairs = values.select("v", F.array("v").alias("found"), F.array("before").alias("gaps")).select(
-            "v", F.expr(f"{_replaced(varied)}[0]").alias("s"))
-        clashes = (
-            pairs.select(F.col("s").alias("name"), F.lit(1).alias("made")).unionByName(
-                pairs.select(F.col("v").alias("name"), F.lit(0).alias("made")))
-            .groupBy("name").agg(F.count("*").alias("n"), F.max("made").alias("made"))
-            .filter("n > 1 AND made = 1").count())
-        if best is None or clashes < best[0]:
-            best = (clashes, varied)
-        if not clashes:
-            break
-    if best[0]:
-        log.warning("%d replacements equal another value of the corpus", best[0])
+        parts.filter("size(found) > 0").select(F.explode(F.expr(_found(key))).alias("x"))
+        .select("x.v", "x.gender").distinct())
+    later = later_attempts(values, key)
+    attempt = "0"
+    if later is not None:
+        # Texts with one hash share their entries, which are looked up by value.
+        again = (
+            parts.filter("size(found) > 0")
+            .select(F.xxhash64("text").alias("_again"), F.explode("found").alias("v")).distinct()
+            .join(later, "v").groupBy("_again")
+            .agg(F.map_from_entries(F.collect_set(F.struct("v", "attempt"))).alias("_attempts")))
+        parts = parts.withColumn("_hash", F.xxhash64("text")).join(again, F.col("_hash") == F.col("_again"), "left")
+        attempt = "coalesce(_attempts[v], 0)"
     text = F.expr(f"""IF(size(found) > 0, array_join(transform(
-        arrays_zip(gaps, concat({_replaced(best[1])}, array(''))), x -> concat(x.gaps, x['1'])), ''), text)""")
+        arrays_zip(gaps, concat({_replaced(_found(key, attempt))}, array(''))), x -> concat(x.gaps, x['1'])), ''), text)""")
     return parts.select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
         F.greatest(F.size("found"), F.lit(0)).alias("n_replaced"))

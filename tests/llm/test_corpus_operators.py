@@ -180,6 +180,17 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert first.startswith("Mrs ") and "Smith" not in first
 
 
+def test_surrogates_stay_distinct_where_few_are_free(spark):
+    # Made-up secrets: all 60 that keep the form of any one of them.
+    secrets = [f"{'-' * 24}{letter}{digit}" for letter in "abcdef" for digit in range(10)]
+    mail = "someone@mail.example.com"
+    texts = [" ".join([*secrets, mail]), " ".join([mail, *secrets[::-1]]), "none", None]
+    rows = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs(spark, texts), "key").collect()}
+    first, second = rows[0]["text"].split(" "), rows[1]["text"].split(" ")
+    assert len(set(first)) == 61 and not set(first) & {*secrets, mail}
+    assert second == [first[-1], *first[-2::-1]] and rows[2]["text"] == "none" and rows[3]["text"] is None
+
+
 def test_preferences_share_one_prompt(spark):
     turn = "array<struct<role: string, text: string>>"
     ask, good, bad = ("user", "Why? <|end|>"), ("assistant", "Because."), ("assistant", "No.")
