@@ -147,6 +147,15 @@ def test_recommendations_skip_reviewed_games(spark):
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) == 5
         ordered = sorted(user_recs, key=lambda r: r["rank"])
         assert all(a["score"] >= b["score"] for a, b in zip(ordered, ordered[1:]))
+    # With short candidate lists, busy reviewers still get the next most popular games.
+    counts = {g: sum(r[0] == g for r in rows) for g in {r[0] for r in rows}}
+    busy = [(g, True, 1.0, "busy", "2024-01-30", f"busy-{g}") for g in sorted(counts, key=lambda g: (-counts[g], g))[:12]]
+    more = reviews.unionByName(spark.createDataFrame(busy, "app_id long, is_recommended boolean, hours double, "
+                               "user_id string, date string, review_id string").withColumn("date", F.col("date").cast("date")))
+    recs = blend_recommendations(train_factors(more, rank=4, max_iter=5), more, neighbours, k=5, cf_weight=0.0,
+                                 content_weight=0.0, popularity_weight=1.0, cf_candidates=3, popular_candidates=5)
+    left = sorted(set(counts) - {r[0] for r in busy}, key=lambda g: (-counts[g], g))[:5]
+    assert [r["app_id"] for r in recs.where("user_id = 'busy'").orderBy("rank").collect()] == left
     train, held = hold_out_latest(reviews)
     assert train.count() + held.count() <= reviews.count()
     assert held.where(~F.col("is_recommended")).count() == 0
