@@ -100,20 +100,22 @@ class Matcher:
             return {}
         text = normal(text)
         best: dict[int, int] = {}
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         for end, (length, places) in self.automaton.iter(text):
             for number, start in places:
                 _, item, edits, myers = self.items[number]
                 begin = end + 1 - length - start
-                if best.get(number) == 0 or begin < tried.get(number, -1):
+                # One window serves all hits that begin in the same stretch of
+                # ``edits + 1`` characters, with their edits on either side.
+                stretch = begin // (edits + 1)
+                if best.get(number) == 0 or (number, stretch) in tried:
                     continue
-                # Hits that begin within ``edits`` from here lie in this window.
-                tried[number] = begin + edits + 1
+                tried.add((number, stretch))
                 if text.startswith(item, max(begin, 0)):
                     best[number] = 0
                     continue
-                window = text[max(0, begin - edits):begin + len(item) + 2 * edits]
-                distance = myers.distance(window)
+                first = stretch * (edits + 1)
+                distance = myers.distance(text[max(0, first - edits):first + len(item) + 3 * edits])
                 if distance <= edits:
                     best[number] = min(distance, best.get(number, edits))
         return best

@@ -87,6 +87,19 @@ def test_edited_leaks_are_found_and_clean_texts_stay(spark):
     assert [r["doc_id"] for r in decontaminate.drop_leaks(df, benchmark).collect()] == [0]
 
 
+def test_edited_leaks_of_repetitive_items_are_found():
+    rng = random.Random(5)
+    for _ in range(300):
+        item = decontaminate.normal(" ".join(rng.choices(("ab", "ba", "aba", "c"), k=20)))
+        edits = decontaminate.budget(item, 0.1)
+        copy = list(item)
+        for _ in range(edits):
+            copy[rng.randrange(len(copy) // 2)] = rng.choice("abx")
+        text = decontaminate.normal(f"before {''.join(copy)} after")
+        distance = decontaminate.Myers(item).distance(text)
+        assert decontaminate.Matcher([(7, item)], 0.1).search(text) == ({0: distance} if distance <= edits else {})
+
+
 def test_later_line_runs_go_and_originals_stay(spark):
     run = "\n".join(prose(i, 20) for i in range(4))
     periodic = "\n".join(["one two"] * 40 + [prose(9, 60)])
