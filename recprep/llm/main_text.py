@@ -27,8 +27,14 @@ from recprep.llm.boosting import BoostedTrees
 from recprep.sources.tables import read_table
 
 #: Comments, and elements whose content is never text, go with their content.
+#: A head without an end tag ends where something follows that cannot stand in
+#: one; of other elements that lack it, only those of raw text hold all the rest.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
+    r"|<head\b[^>]*>(?:(?:(?!<body\b).)*?</head\s*>|(?:\s+|<!--.*?-->|<(?:meta|link|base)\b[^>]*>"
+    r"|<(title|script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z))*+)"
+    r"|<(script|style|noscript|template|iframe|textarea)\b[^>]*>.*?(?:</\2\s*>|\Z)"
+    r"|<(svg|select|button)\b[^>]*>(?:.*?</\3\s*>)?"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+")
@@ -88,7 +94,7 @@ def parse(page: str) -> list[Node]:
         if between:
             pieces.append(between)
             linked += len(between) * in_link
-        closing, tag, attributes = match[2], (match[3] or "").lower(), match[4]
+        closing, tag, attributes = match[4], (match[5] or "").lower(), match[6]
         if not tag:
             continue
         if tag in INLINE:

@@ -217,6 +217,14 @@ def test_preferences_share_one_prompt(spark):
     assert found[2]["chosen"] == found[2]["rejected"] == "" and found[3]["n_shared"] == found[4]["n_shared"] == 0
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><meta charset=utf-8><title>Name</title><script>'<p>'</script><body>", "<head><title>Name</title>\n",
+    "<head><title>Name</title></head><body><svg class=icon />", "<head><title>Name</title></head><body><button>"])
+def test_open_elements_leave_the_rest_of_the_page(start):
+    nodes = main_text.parse(f"{start}<main><p>A paragraph.</p><svg><text>Drawn</text></svg><p>Another.</p></main>")
+    assert [node.text for node in nodes if node.text] == ["A paragraph.", "Another."]
+
+
 def test_main_text_leaves_out_the_rest_of_the_page():
     page = """<body><header><a href=/>Home</a></header><div class="cookie-notice">We use cookies.</div>
     <main><h1>Title &amp; more</h1><p>A first   paragraph that is long enough.</p><div class="ad">Buy now!</div>
