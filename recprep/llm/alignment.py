@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -33,6 +34,9 @@ from recprep.sources.tables import read_table
 MARK = "▁"
 #: Letters of the words, and token ids of the windows, that a task remembers.
 KNOWN = 4_000_000
+#: Constants that spread the bits of fingerprints.
+MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+NO_TOKENS = np.empty(0, np.int32)
 #: Links in one chunk of texts; bounds the memory of the task that scores it.
 CHUNK = 4_000_000
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -45,8 +49,8 @@ class Pieces:
     """Ids of texts by a piece vocabulary, each different word encoded once.
 
     No piece holds a space mark after another character, so no piece spans
-    two words, and encoding words apart gives the ids of the whole text. A
-    vocabulary with such pieces encodes whole texts.
+    two words, and encoding words apart gives the ids of the whole text. With
+    a vocabulary that has such pieces the whole text counts as one word.
     """
 
     def __init__(self, path: str):
@@ -57,39 +61,64 @@ class Pieces:
         byte = re.compile("<0x([0-9A-F]{2})>")
         self.bytes = [bytes.fromhex(m[1]) if (m := byte.fullmatch(name)) else name.replace(MARK, " ").encode()
                       for name in names]
-        self.whole = any(MARK in name.lstrip(MARK) for name in names)
-        self.words: dict[str, list[int]] = {}
+        self.split = re.compile("(?s).+" if any(MARK in name.lstrip(MARK) for name in names) else " +[^ ]*").findall
+        self.forget()
+
+    def forget(self) -> None:
+        """Forget all words."""
+        self.words: dict[str, bytes] = {}
+        self.changed: set[str] = set()
         self.room = KNOWN
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of ``text``, which the vocabulary starts with a space of its own."""
-        if self.whole:
-            return self.model.encode(text)
-        words = re.findall(" +[^ ]*", f" {text}")
+    def encode(self, text: str) -> np.ndarray | None:
+        """Ids of ``text``, which starts with a space; NULL if they change its bytes."""
+        words = self.split(text)
         new = list(set(words).difference(self.words))
         if new:
-            self.room -= sum(map(len, new))
             if self.room < 0:
-                self.words, self.room, new = {}, KNOWN, list(set(words))
-            self.words.update(zip(new, self.model.encode([word[1:] for word in new], num_threads=1), strict=True))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
-
-
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Groups of ids of the same bytes, cut wherever tokens of both end."""
-    groups = []
-    left, right, ahead = [], [], 0
-    rest = iter(b)
-    for token in a:
-        left.append(token)
-        ahead += len(a_bytes[token])
+                self.forget()
+                new = list(set(words))
+            self.room -= sum(map(len, new))
+            # The vocabulary puts a space of its own before each word.
+            for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1), strict=True):
+                self.words[word] = array("i", ids).tobytes()
+                if b"".join(map(self.bytes.__getitem__, ids)) != word.encode():
+                    self.changed.add(word)
+        if self.changed and not self.changed.isdisjoint(words):
+            return None
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+
+
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[str], dict[int, int]]:
+    """Groups of ids of the same bytes, cut wherever tokens of both end.
+
+    Returns each group as ``a1,a2|b1`` and the number of every pair that
+    shares a group; a pair is one number, its first id in the upper half.
+    """
+    groups: list[str] = []
+    links: dict[int, int] = {}
+    first = last = start = ahead = 0
+    for end, token in enumerate(a, 1):
+        ahead += a_sizes[token]
         while ahead > 0:
-            right.append(token := next(rest))
-            ahead -= len(b_bytes[token])
-        if ahead == 0:
-            groups.append((left, right))
-            left, right = [], []
-    return groups
+            ahead -= b_sizes[b[last]]
+            last += 1
+        if ahead:
+            continue
+        if end - start == last - first == 1:
+            groups.append(f"{token}|{b[first]}")
+            pair = token << 32 | b[first]
+            links[pair] = links.get(pair, 0) + 1
+        else:
+            left, right = a[start:end], b[first:last]
+            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            many = Counter(right).items() if len(right) > 8 else [(y, 1) for y in right]
+            for x, n in Counter(left).items() if len(left) > 8 else [(x, 1) for x in left]:
+                for y, m in many:
+                    pair = x << 32 | y
+                    links[pair] = links.get(pair, 0) + n * m
+        start, first = end, last
+    return groups, links
 
 
 class Windows:
@@ -98,68 +127,55 @@ class Windows:
     def __init__(self, ranks_path: str, pieces_path: str):
         self.a, self.b = encoder(ranks_path), Pieces(pieces_path)
         plain = self.a.plain
-        self.a_bytes = [plain.decode_single_token_bytes(i) for i in range(plain.max_token_value + 1)]
-        self.marked = [np.array([x[:1] == b" " for x in known]) for known in (self.a_bytes, self.b.bytes)]
-        self.lengths = [np.array([len(x) for x in known]) for known in (self.a_bytes, self.b.bytes)]
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew; numbers of windows given out before are void."""
-        self.number: dict[tuple[bytes, bytes], int] = {}
-        self.text: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[dict[int, int]] = []
+        known = [[plain.decode_single_token_bytes(i) for i in range(plain.max_token_value + 1)], self.b.bytes]
+        self.marked = [np.array([x[:1] == b" " for x in names]) for names in known]
+        self.sizes = [[len(x) for x in names] for names in known]
+        self.lengths = [np.array(sizes) for sizes in self.sizes]
+        self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes, bytes]] = {}
         self.room = KNOWN
 
-    def _align(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, np.int32).tolist() for ids in key)
-        groups = align(a, b, self.a_bytes, self.b.bytes)
-        links: Counter[int] = Counter()
-        for left, right in groups:
-            many = Counter(right)
-            for x, n in Counter(left).items():
-                for y, m in many.items():
-                    links[x << 32 | y] += n * m
-        self.text.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self.groups.append(len(groups))
-        self.links.append(links)
+    def _align(self, key: tuple[bytes, bytes]) -> tuple[str, int, bytes, bytes]:
+        """Groups as text and their number, linked pairs and how often each."""
+        a, b = memoryview(key[0]).cast("i").tolist(), memoryview(key[1]).cast("i").tolist()
+        groups, links = align(a, b, *self.sizes)
+        found = (";".join(groups), len(groups), array("q", links).tobytes(), array("q", links.values()).tobytes())
         self.room -= len(a) + len(b)
-        self.number[key] = len(self.groups) - 1
-        return self.number[key]
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of a text in both vocabularies; none if either changes its bytes."""
-        if not text:
-            return [], []
-        raw = f" {text}".encode()
-        b = self.b.encode(text)
-        if b"".join(map(self.b.bytes.__getitem__, b)) != raw:
-            return [], []
-        a = self.a.encode(f" {text}")
-        return (a, b) if b"".join(map(self.a_bytes.__getitem__, a)) == raw else ([], [])
-
-    def split(self, tokens: list[tuple[list[int], list[int]]]) -> tuple[list[int], np.ndarray]:
-        """Windows of several texts by number, and how many each text has."""
+        self.known[key] = found
+        return found
+
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a text in both vocabularies; none if the second changes its bytes."""
+        b = self.b.encode(f" {text}") if text else None
+        if b is None:
+            return NO_TOKENS, NO_TOKENS
+        return np.array(self.a.encode(f" {text}"), np.int32), b
+
+    def split(self, tokens: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list, np.ndarray, np.ndarray]:
+        """Different windows of several texts, each window's place among them, and windows per text."""
         if self.room < 0:
-            self.forget()
-        ids = [np.fromiter(chain.from_iterable(side), np.int32) for side in zip(*tokens, strict=True)]
-        starts = []
-        for own, lengths in zip(ids, self.lengths, strict=True):
-            size = lengths[own]
-            starts.append(np.cumsum(size) - size)
+            self.known, self.room = {}, KNOWN
+        ids = [np.concatenate(side) for side in zip(*tokens, strict=True)]
+        starts = [np.cumsum(sizes[own]) - sizes[own] for own, sizes in zip(ids, self.lengths, strict=True)]
         # A byte where space-marked tokens of both start is a verified shared end.
         at = np.zeros(max(int(s[-1]) + 1 if len(s) else 0 for s in starts), np.uint8)
         for side in (0, 1):
             at[starts[side][self.marked[side][ids[side]]]] += 1
         cuts = [np.flatnonzero(at[s] == 2) for s in starts]
+        ends = [np.append(c[1:], len(own)) for c, own in zip(cuts, ids, strict=True)]
+        # Equal windows of these texts are looked up once, found by a fingerprint of their ids.
+        marks = np.zeros(len(cuts[0]), np.uint64)
+        for side, (own, cut, end) in enumerate(zip(ids, cuts, ends, strict=True)):
+            place = np.arange(len(own)) - np.repeat(cut, end - cut)
+            mixed = (own.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)) * MIX[0] + MIX[side]
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * MIX[1]
+            marks += np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), cut) if len(cut) else marks
+        _, first, place = np.unique(marks, return_index=True, return_inverse=True)
         raw = [own.tobytes() for own in ids]
-        ends = [np.append(c[1:], len(own)) * 4 for c, own in zip(cuts, ids, strict=True)]
-        known = self.number
-        keys = [(raw[0][i:j], raw[1][k:m]) for i, j, k, m in zip(
-            (cuts[0] * 4).tolist(), ends[0].tolist(), (cuts[1] * 4).tolist(), ends[1].tolist(), strict=True)]
-        windows = [known[key] if key in known else self._align(key) for key in keys]
-        first = np.cumsum([0] + [len(a) for a, _ in tokens])
-        return windows, np.diff(np.searchsorted(cuts[0], first))
+        bounds = [(4 * side[first]).tolist() for side in (cuts[0], ends[0], cuts[1], ends[1])]
+        known = self.known
+        windows = [known.get(key) or self._align(key) for key in (
+            (raw[0][i:j], raw[1][k:m]) for i, j, k, m in zip(*bounds, strict=True))]
+        return windows, place, np.diff(np.searchsorted(cuts[0], np.cumsum([0] + [len(a) for a, _ in tokens])))
 
 
 _WINDOWS: dict[tuple[str, str], Windows] = {}
@@ -181,18 +197,14 @@ def _unpacked(packed: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), kind)
 
 
-def _text_links(windows: Windows, number: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _text_links(windows: list, place: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, pair and number of the links of all texts, sorted, each pair once a text."""
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    kinds, place = np.unique(number, return_inverse=True)
-    links = [windows.links[k] for k in kinds.tolist()]
-    pairs = np.fromiter(chain.from_iterable(links), np.int64)
-    counts = np.fromiter(chain.from_iterable(x.values() for x in links), np.int64)
-    own = np.array([len(x) for x in links], np.int64)
+    pairs, counts = (np.frombuffer(b"".join([w[i] for w in windows]), np.int64) for i in (2, 3))
+    own = np.array([len(w[2]) // 8 for w in windows], np.int64)
     first = np.cumsum(own) - own
     reach = own[place]
     index = np.repeat(first[place] - (np.cumsum(reach) - reach), reach) + np.arange(reach.sum())
-    text, pairs, counts = np.repeat(text, reach), pairs[index], counts[index]
+    text, pairs, counts = np.repeat(np.repeat(np.arange(len(sizes)), sizes), reach), pairs[index], counts[index]
     order = np.lexsort((pairs, text))
     text, pairs = text[order], pairs[order]
     new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pairs[1:] != pairs[:-1])))
@@ -205,20 +217,20 @@ def _aligned(ranks_path: str, pieces_path: str, keep_groups: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _windows(ranks_path, pieces_path)
         chunk, held = TaskContext.get().partitionId() << 32, 0
-        for batch in slices(batches, 100):
+        for batch in slices(batches, 200):
             tokens = [windows.tokens(text) for text in batch["text"].to_pylist()]
             rows = len(tokens)
             links = [np.empty(0, np.int64)] * rows
             each = [np.empty(0, np.int32)] * rows
             groups, joined = [0] * rows, [""] * rows
-            if any(a for a, _ in tokens):
-                number, sizes = windows.split(tokens)
-                end = np.cumsum(sizes).tolist()
-                for i, (size, stop) in enumerate(zip(sizes.tolist(), end, strict=True)):
-                    own = number[stop - size:stop]
-                    groups[i] = sum(map(windows.groups.__getitem__, own))
-                    joined[i] = ";".join(map(windows.text.__getitem__, own))
-                text, pairs, counts = _text_links(windows, np.array(number), sizes)
+            if any(len(a) for a, _ in tokens):
+                found, place, sizes = windows.split(tokens)
+                names, counted = [w[0] for w in found], np.array([w[1] for w in found])[place]
+                end = np.cumsum(sizes)
+                for i, own in enumerate(np.split(place, end[:-1])):
+                    groups[i] = int(counted[end[i] - sizes[i]:end[i]].sum())
+                    joined[i] = ";".join([names[w] for w in own.tolist()])
+                text, pairs, counts = _text_links(found, place, sizes)
                 cuts = np.searchsorted(text, np.arange(1, rows))
                 links, each = np.split(pairs, cuts), np.split(counts, cuts)
             held += sum(map(len, links))
