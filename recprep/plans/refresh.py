@@ -1,7 +1,8 @@
 """Bring an earlier run up to date with later deliveries, under a new run id.
 
 A refresh reads the earlier run's clean tables, adds what is new and writes
-only tables of its own run id. The earlier raw inputs are never cleaned again
+only tables of its own run id, copies of unchanged ones included, so a
+refreshed run can be refreshed again. The earlier raw inputs are never cleaned again
 and the earlier run's tables stay as they are.
 """
 
@@ -59,7 +60,7 @@ def refresh_catalogue_run(spark: SparkSession, root: str, earlier: str, run_id:
     kept = old.join(new.select("app_id").distinct(), "app_id", "left_anti")
     write_stage(kept.select(old.columns).unionByName(new), root, "clean", run_id, "games_metadata", fmt)
     merged = read_stage(spark, root, "clean", run_id, "games_metadata", fmt)
-    games = read_stage(spark, root, "clean", earlier, "games", fmt)
+    games = _carried(spark, root, earlier, run_id, "games", fmt)
     return write_stage(catalogue(games, merged), root, "joined", run_id, "games", fmt)
 
 
@@ -76,10 +77,16 @@ def refresh_user_features_run(spark: SparkSession, root: str, earlier: str, run_
     added = new.join(old.alias("old"), same, "left_anti")
     write_stage(old.unionByName(added), root, "clean", run_id, "recommendations", fmt)
     merged = read_stage(spark, root, "clean", run_id, "recommendations", fmt)
-    users = read_stage(spark, root, "clean", earlier, "users", fmt)
+    users = _carried(spark, root, earlier, run_id, "users", fmt)
     return write_stage(user_features(users, merged), root, "featurestore", run_id, "user_features", fmt)
 
 
+def _carried(spark: SparkSession, root: str, earlier: str, run_id: str, name: str, fmt: str) -> DataFrame:
+    """A clean table taken over unchanged, as the new run's own copy."""
+    write_stage(read_stage(spark, root, "clean", earlier, name, fmt), root, "clean", run_id, name, fmt)
+    return read_stage(spark, root, "clean", run_id, name, fmt)
+
+
 def _earlier_run(spark: SparkSession, source_dir: str, tables) -> tuple[str, str]:
     root, run_id = fresh_dir(spark, "runs"), new_run_id()
     pipeline.clean_raw_tables(read_inputs(spark, source_dir), root, run_id, tables=tables)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recprep.functions.tags import keep_tag, tag_key
 from recprep.operators import cleaning
+from recprep.operators.itemsets import frequent_sets
 from recprep.operators.tagging import normalize_tags, tag_mapping
 from recprep.plans.inputs import clean_all, read_inputs
 from recprep.plans.reports import ranked_top
@@ -40,6 +41,14 @@ def top_tags(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return ranked_top(freq, k, [F.desc("occurrences"), F.asc("tag")]).select("rank", "tag", "occurrences")
 
 
+def frequent_tag_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of tags that at least 5 % of all games carry together."""
+    meta = clean_all(read_inputs(spark, source_dir), keep_repeats=True)["games_metadata"].where("app_id IS NOT NULL")
+    games = meta.groupBy("app_id").agg(F.array_distinct(F.flatten(F.collect_set("tags"))).alias("items"))
+    return frequent_sets(games.select("items")).select(
+        F.col("items").alias("tags"), F.col("baskets").alias("games"), "support", "lift")
+
+
 def synonym_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many kept metadata tags each synonym rule rewrote."""
     kept = cleaning.kept_metadata(read_table(spark, source_dir, "games_metadata"))

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import duckdb
 
-RAW_VIEWS = ("games", "games_metadata", "recommendations", "users", "tag_synonyms", "meta_feed", "review_feed")
+RAW_VIEWS = ("games", "games_metadata", "recommendations", "users", "tag_synonyms", "meta_feed", "review_feed", "events")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
