@@ -188,32 +188,32 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "n_replaced"]
     pattern = _sql(ANY)
-    parts = (
-        docs.select(*[F.col(f"`{c}`") for c in kept])
-        .withColumn("found", F.expr(
-            f"IF(text rlike {_sql(SIGN)}, regexp_extract_all(text, {pattern}, 0), array())"))
-        .withColumn("gaps", F.expr(f"IF(size(found) > 0, split(text, {pattern}, -1), array(text))"))
-    )
+    # The row's other columns travel as one, so none can clash with those made here.
+    others = [F.col(f"`{c}`") for c in kept if c != "text"] or [F.lit(None).alias("none")]
+    searched = docs.select(F.struct(*others).alias("row"), F.col("text"), F.expr(
+        f"IF(text rlike {_sql(SIGN)}, regexp_extract_all(text, {pattern}, 0), array())").alias("found"))
+    # The search is the costly part: its result is stored, the text once, as the gaps between values.
+    parts = settle(searched.select("row", "found", F.expr(
+        f"IF(size(found) > 0, split(text, {pattern}, -1), array(text))").alias("gaps")))
+    held = parts.filter("size(found) > 0")
     # Equal values merge before the shuffle, so a value found everywhere is no hot key.
-    values = settle(
-        parts.filter("size(found) > 0").select(F.explode(F.expr(_found(key))).alias("x"))
-        .select("x.v", "x.gender").distinct())
+    values = settle(held.select(F.explode(F.expr(_found(key))).alias("x")).select("x.v", "x.gender").distinct())
     later = later_attempts(values, key)
     attempt = "0"
     if later is not None:
-        # Texts with one hash share their entries, which are looked up by value.
+        # Only texts that hold a value are joined; equal ones share their entries.
+        held = held.withColumn("hash", F.xxhash64("gaps", "found"))
         again = (
-            parts.filter("size(found) > 0")
-            .select(F.xxhash64("text").alias("_again"), F.explode("found").alias("v")).distinct()
-            .join(later, "v").groupBy("_again")
-            .agg(F.map_from_entries(F.collect_set(F.struct("v", "attempt"))).alias("_attempts")))
-        parts = parts.withColumn("_hash", F.xxhash64("text")).join(again, F.col("_hash") == F.col("_again"), "left")
-        attempt = "coalesce(_attempts[v], 0)"
-    text = F.expr(f"""IF(size(found) > 0, array_join(transform(
-        arrays_zip(gaps, concat({_replaced(_found(key, attempt))}, array(''))), x -> concat(x.gaps, x['1'])), ''), text)""")
-    return parts.select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
-        F.greatest(F.size("found"), F.lit(0)).alias("n_replaced"))
+            held.select("hash", F.explode("found").alias("v")).distinct().join(later, "v").groupBy("hash")
+            .agg(F.map_from_entries(F.collect_set(F.struct("v", "attempt"))).alias("attempts")))
+        held = held.join(again, "hash", "left")
+        attempt = "coalesce(attempts[v], 0)"
+    text = F.expr(f"""array_join(transform(
+        arrays_zip(gaps, concat({_replaced(_found(key, attempt))}, array(''))), x -> concat(x.gaps, x['1'])), '')""")
+    clean = parts.filter("size(found) <= 0 OR found IS NULL").select("row", F.col("gaps")[0].alias("text"), F.lit(0).alias("n"))
+    every = held.select("row", text.alias("text"), F.size("found").alias("n")).unionByName(clean)
+    return every.select(
+        *["text" if c == "text" else F.col(f"row.`{c}`") for c in kept], F.col("n").alias("n_replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -204,6 +204,14 @@ def test_surrogates_stay_distinct_where_few_are_free(spark):
     assert second == [first[-1], *first[-2::-1]] and rows[2]["text"] == "none" and rows[3]["text"] is None
 
 
+def test_surrogates_leave_columns_of_any_name_alone(spark):
+    # Made-up address.
+    df = spark.createDataFrame([("a@b.example", "own", 1, "x"), ("plain", None, 2, "y")], "text string, found string, gaps int, row string")
+    rows = {r["gaps"]: r for r in surrogates.replace_personal_data(df, "key").collect()}
+    assert (rows[1]["found"], rows[1]["row"], rows[1]["n_replaced"]) == ("own", "x", 1) and "a@b" not in str(rows[1])
+    assert tuple(rows[2]) == ("plain", None, 2, "y", 0)
+
+
 def test_preferences_share_one_prompt(spark):
     turn = "array<struct<role: string, text: string>>"
     ask, good, bad = ("user", "Why? <|end|>"), ("assistant", "Because."), ("assistant", "No.")
