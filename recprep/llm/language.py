@@ -83,6 +83,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def hash_limit(wanted: int, total: int) -> int:
+    """The number below which ``wanted`` of ``total`` signed 64-bit hashes lie."""
+    return wanted * 2**64 // total - 2**63
+
+
 def fit_prototypes(labelled: DataFrame, sample_rows: int = 20_000) -> dict[str, np.ndarray]:
     """Sum the profiles of ``labelled(text, lang)`` per language.
 
@@ -93,8 +98,7 @@ def fit_prototypes(labelled: DataFrame, sample_rows: int = 20_000) -> dict[str,
     rows = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     total = rows.count()
     if total > sample_rows:
-        share = int(sample_rows / total * 1_000_000)
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+        rows = rows.filter(F.xxhash64("text") < hash_limit(sample_rows, total))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -204,6 +204,12 @@ def test_surrogates_stay_distinct_where_few_are_free(spark):
     assert second == [first[-1], *first[-2::-1]] and rows[2]["text"] == "none" and rows[3]["text"] is None
 
 
+@pytest.mark.parametrize("total", [20_001, 10**8, 10**11, 10**15])
+def test_language_sample_keeps_its_size_at_any_scale(total):
+    share = (language.hash_limit(20_000, total) + 2**63) / 2**64
+    assert share * total == pytest.approx(20_000, rel=1e-3)
+
+
 def test_surrogates_leave_columns_of_any_name_alone(spark):
     # Made-up address.
     df = spark.createDataFrame([("a@b.example", "own", 1, "x"), ("plain", None, 2, "y")], "text string, found string, gaps int, row string")
