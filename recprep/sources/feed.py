@@ -18,8 +18,12 @@ METADATA_SCHEMA = "app_id bigint, description string, tags array<string>"
 
 
 def _wrapped(line: Column) -> Column:
-    """The line as one field of an object, so that nothing may follow the record."""
-    return F.concat(F.lit('{"record":'), line, F.lit(',"line_end":true}'))
+    """The line as one field of an object, followed by a field named by its checksum.
+
+    A line can't hold its own checksum, so only a line that is one whole value
+    leaves exactly these two fields.
+    """
+    return F.concat(F.lit('{"record":'), line, F.lit(',"'), F.sha2(line, 256), F.lit('":true}'))
 
 
 def _field_kind(v: Column, field: str) -> Column:
@@ -34,9 +38,7 @@ def line_is_good(line: Column) -> Column:
     tags = _field_kind(v, "tags")
     record = F.schema_of_variant(F.try_variant_get(v, "$.record", "variant"))
     is_object = F.coalesce(record.startswith("OBJECT<"), F.lit(False))
-    # Two fields exactly: the line held one value and its end was reached.
-    ends = F.coalesce(F.try_variant_get(v, "$.line_end", "boolean"), F.lit(False)) & F.coalesce(
-        F.size(F.json_object_keys(_wrapped(line))) == 2, F.lit(False))
+    ends = F.coalesce(F.json_object_keys(_wrapped(line)) == F.array(F.lit("record"), F.sha2(line, 256)), F.lit(False))
     ok_app = app.isNull() | app.isin("VOID", "BIGINT")
     ok_desc = desc.isNull() | desc.isin("VOID", "STRING")
     ok_tags = tags.isNull() | tags.isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>")

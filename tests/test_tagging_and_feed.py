@@ -3,7 +3,7 @@
 import pytest
 
 from recprep.operators.tagging import normalize_tags, tag_mapping
-from recprep.sources.feed import split_feed
+from recprep.sources.feed import judge_lines, split_feed
 
 
 def test_join_path_equals_literal_path(spark, sf01):
@@ -66,3 +66,10 @@ def test_a_line_holds_exactly_one_record(spark, line, good):
     from recprep.sources.feed import judge_lines
 
     assert judge_lines(spark.createDataFrame([(line,)], "line string")).first()["_good"] is good
+
+
+def test_a_line_cannot_forge_its_end(spark):
+    # Made-up lines: only the first is one JSON object.
+    lines = ['{"app_id":1}', '{"app_id":1},"line_end":true}', '{"app_id":1}}', '{"app_id":1} {"app_id":2}', '{"app_id":1},"x":{}']
+    df = spark.createDataFrame([(x, "f") for x in lines], "line string, source_file string")
+    assert [r["line"] for r in judge_lines(df).where("_good").collect()] == lines[:1]
