@@ -5,6 +5,10 @@ get different ones. Digits are permuted by a keyed Feistel network, which
 cannot map two numbers to one. Words are drawn from a keyed hash, letter by
 letter in their own script. The replacements of the whole corpus are checked
 before they are used, and values whose replacement is taken get another one.
+
+A title gives a person away. Each word of the name after it is a value of its
+own and is replaced wherever it stands in that text, so "Mrs Anna Smith",
+"Anna" and "Mrs Smith" remain one person.
 Everything runs as SQL expressions.
 """
 
@@ -18,31 +22,43 @@ from pyspark.sql import functions as F
 from recprep.llm.common import settle
 from recprep.sources.tables import read_table
 
-#: Titles that announce a person, by the gender of the name to put there.
+#: Titles that announce a person, by the gender of the given name after them.
 TITLES = {
-    "female": ("Mrs", "Ms", "Miss", "Madame", "Frau", "Señora", "Госпожа"),
-    "male": ("Mr", "Monsieur", "Herr", "Señor", "Господин"),
+    "female": ("Mrs", "Ms", "Miss", "Madame", "Frau", "Señora", "Госпожа", "Κυρία"),
+    "male": ("Mr", "Monsieur", "Herr", "Señor", "Господин", "Κύριος"),
+    "neutral": ("Dr", "Prof", "Professor"),
+}
+#: Vowels and consonants of made-up names, by the script of the name replaced.
+SCRIPTS = {
+    "Cyrillic": ("аеиоу", "бвгдзклмнпрст"),
+    "Greek": ("αειου", "βγδζκλμνπρτφχ"),
+    "Latin": ("aeiou", "bcdfghjklmnprstvz"),
 }
-#: Given names by gender and script.
-NAMES = {
-    ("female", "latin"): ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"),
-    ("male", "latin"): ("Adam", "Daniel", "Felix", "Martin", "Oscar", "Paul", "Simon", "Victor"),
-    ("female", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
-    ("male", "cyrillic"): ("Антон", "Виктор", "Иван", "Игорь", "Максим", "Олег", "Павел", "Юрий"),
+#: Endings of made-up given names, by script and gender.
+ENDINGS = {
+    "Cyrillic": {"female": "а", "male": "", "neutral": "и"},
+    "Greek": {"female": "α", "male": "ος", "neutral": "ι"},
+    "Latin": {"female": "a", "male": "us", "neutral": "y"},
 }
 _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
-#: What counts as personal data; the first kind that matches at a place wins.
+#: A word of a name: not the s of "Smith's", but all of "O'Brien" and "Smith-Jones".
+NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]{2,}+)*+"
+PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLED})\.? {NAME}(?: {NAME})*+"
+#: Calling codes have one to three digits, and none begins another.
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+#: What else counts as personal data; the first kind that matches at a place wins.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "phone": r"(?<![\p{L}\p{N}+])\+?\d{1,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "international phone": r"(?<![\p{L}\p{N}+])\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)",
+    "phone": r"(?<![\p{L}\p{N}+])(?:\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "social security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{24,}(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){11,17}(?![\p{L}\p{N}])",
-    "person": rf"(?<=\b(?:{_TITLED})\.? )\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every kind holds a digit or an @, or follows a title; other texts are passed over.
-SIGN = rf"[@\p{{N}}]|\b(?:{_TITLED})\b"
+SIGN = rf"[@\p{{N}}]|(?:{_TITLED})\.? \p{{Lu}}"
 #: Attempts that keep the dashes of a secret.
 SAME_FORM = 2
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
@@ -82,7 +98,7 @@ def surrogate(value: str, key: str, free: str = "false") -> str:
     """
     seed = f"concat({key}, '|', {value}, '|')"
     # Numbers: permute the digits after a country code and put them in place.
-    country = f"regexp_extract({value}, '^\\\\+[0-9]{{1,3}}(?=[ .(-])', 0)"
+    country = f"regexp_extract({value}, {_sql(rf'^[+](?:{COUNTRY})')}, 0)"
     digits = "regexp_replace(rest, '[^0-9]', '')"
     half = "CAST(length(d) DIV 2 AS INT)"
     parts = f"struct(CAST(left(d, {half}) AS BIGINT) AS a, CAST(substr(d, {half} + 1) AS BIGINT) AS b)"
@@ -117,40 +133,71 @@ def surrogate(value: str, key: str, free: str = "false") -> str:
         ELSE {secret} END"""
 
 
-def person(value: str, gender: str, key: str) -> str:
-    """SQL expression for a name of the same gender, script and number of words."""
-    seed = f"concat({key}, '|', {value}, '|')"
+def person(value: str, role: str, key: str, attempt: str) -> str:
+    """SQL expression for a made-up word in place of the name word ``value``.
+
+    It keeps the script and capitals. The ``role`` is ``family`` or a gender,
+    which shows in the ending. Later attempts make longer words, of which
+    there are more than any corpus holds.
+    """
+    seed = f"concat({key}, '|', lower({value}), '|', {role}, '|')"
+
+    def letter(letters: str) -> str:
+        return f"substr('{letters}', CAST({_number(f'concat({seed}, i)')} % {len(letters)} AS INT) + 1, 1)"
+
+    cases = []
+    for script, (vowels, consonants) in SCRIPTS.items():
+        stem = f"""array_join(transform(sequence(1, 7 + 2 * least({attempt}, 10)),
+            i -> IF(i % 2 = 0, {letter(vowels)}, {letter(consonants)})), '')"""
+        endings = " ".join(f"WHEN '{gender}' THEN '{ending}'" for gender, ending in ENDINGS[script].items())
+        is_script = "true" if script == "Latin" else f"{value} rlike {_sql(rf'\p{{Is{script}}}')}"
+        cases.append(f"WHEN {is_script} THEN concat({stem}, CASE {role} {endings} ELSE '' END)")
+    word = f"CASE {' '.join(cases)} END"
+    return f"IF(length({value}) > 1 AND {value} = upper({value}), upper({word}), initcap({word}))"
 
-    def named(script: str) -> str:
-        names = {g: "array(" + ", ".join(_sql(n) for n in NAMES[g, script]) + ")" for g in TITLES}
-        given = f"IF({gender} = 'female', {names['female']}, {names['male']})[CAST({_number(seed)} % 8 AS INT)]"
-        family = f"initcap({_word(seed, '7', LETTERS[script])})"
-        return f"IF({value} LIKE '% %', concat({given}, ' ', {family}), {family})"
 
-    return f"IF({value} rlike '\\\\p{{IsCyrillic}}', {named('cyrillic')}, {named('latin')})"
+def _people(text: str) -> str:
+    """SQL expression for the name words after titles in ``text``, with their roles.
+
+    Each comes as written and in capitals. The last word of a name is the family's, those before it are given names.
+    """
+    title = "regexp_extract(p, '^[^ .]+', 0)"
+    gender = " ".join(
+        f"WHEN {title} IN ({', '.join(map(_sql, titles))}) THEN '{gender}'" for gender, titles in TITLES.items())
+    words = "slice(split(p, ' '), 2, size(split(p, ' ')))"
+    role = f"IF(i = size(split(p, ' ')) - 2, 'family', CASE {gender} END)"
+    return f"""array_distinct(flatten(flatten(transform(regexp_extract_all({text}, {_sql(PERSON)}, 0), p -> transform({words},
+        (w, i) -> transform(array(w, upper(w)), word -> struct(word, {role} AS role)))))))"""
+
+
+def _pattern(people: str) -> str:
+    """SQL expression for the pattern that finds all personal data of a text.
+
+    Longer names stand before their beginnings, so "Smith-Jones" is found whole.
+    """
+    names = f"array_join(reverse(array_sort(array_distinct({people}.word))), '|')"
+    return f"""IF(size({people}) > 0, concat({_sql(ANY + r'|(?<![\p{L}\p{N}])(?:')}, {names},
+        {_sql(r')(?![\p{L}\p{N}])')}), {_sql(ANY)})"""
 
 
 def _found(key: str, attempt: str = "0") -> str:
-    """SQL expression for the values ``found``, each with the gender of the
-    title before it (NULL without one), its attempt and the key of that."""
-    before = "right(get(gaps, i), 12)"
-    female = "|".join(TITLES["female"])
-    gender = f"""CASE WHEN {before} rlike {_sql(f'({female})[.]? $')} THEN 'female'
-        WHEN {before} rlike {_sql(f'({_TITLED})[.]? $')} THEN 'male' END"""
-    return f"""transform(transform(found, (v, i) -> struct(v, {gender} AS gender, {attempt} AS attempt)),
-        x -> struct(x.v, x.gender, x.attempt, concat({_sql(f'{key}/')}, x.attempt) AS key))"""
+    """SQL expression for the values ``found``, each with its role in a name
+    (NULL if it is none), its attempt and the key of that."""
+    role = "array_min(transform(filter(people, p -> p.word = v), p -> p.role))"
+    return f"""transform(transform(found, v -> struct(v, {role} AS role, {attempt} AS attempt)),
+        x -> struct(x.v, x.role, x.attempt, concat({_sql(f'{key}/')}, x.attempt) AS key))"""
 
 
 def _replaced(found: str) -> str:
     """SQL expression for the replacements of an array made by ``_found``."""
-    return f"""transform({found}, x -> IF(x.gender IS NULL,
-        {surrogate('x.v', 'x.key', f'x.attempt > {SAME_FORM}')}, {person('x.v', 'x.gender', 'x.key')}))"""
+    return f"""transform({found}, x -> IF(x.role IS NULL,
+        {surrogate('x.v', 'x.key', f'x.attempt > {SAME_FORM}')}, {person('x.v', 'x.role', 'x.key', 'x.attempt')}))"""
 
 
 def later_attempts(values: DataFrame, key: str) -> DataFrame | None:
     """``v, attempt`` of the values whose first replacement is taken.
 
-    Takes distinct ``values(v, gender)``. With these attempts no two values
+    Takes distinct ``values(v, role)``. With these attempts no two values
     share a replacement, and none is itself a value. None if all can keep
     their first one.
     """
@@ -159,7 +206,7 @@ def later_attempts(values: DataFrame, key: str) -> DataFrame | None:
         tried = values.withColumn("attempt", F.lit(0)) if later is None else (
             values.join(later, "v", "left").withColumn("attempt", F.coalesce("attempt", F.lit(0))))
         tried = tried.withColumn("x", F.array(F.struct(
-            "v", "gender", "attempt", F.concat(F.lit(f"{key}/"), F.col("attempt").cast("string")).alias("key"))))
+            "v", "role", "attempt", F.concat(F.lit(f"{key}/"), F.col("attempt").cast("string")).alias("key"))))
         made = tried.select(F.expr(f"{_replaced('x')}[0]").alias("name"), F.struct("attempt", "v").alias("owner"))
         real = values.select(F.col("v").alias("name"), F.struct(F.lit(-1).alias("attempt"), "v").alias("owner"))
         # A name belongs to the real value, or else to the one that had it first.
@@ -175,29 +222,34 @@ def later_attempts(values: DataFrame, key: str) -> DataFrame | None:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace mail addresses, phone, card and account numbers, network
-    addresses, secrets and titled names in ``docs.text``.
+    """Replace mail addresses, phone, card, account and social security
+    numbers, network addresses, secrets and names of people in ``docs.text``.
 
     Returns all columns of ``docs`` plus ``n_replaced``; a column of that name
     is replaced. The same ``key`` gives the same replacements again for the
     same corpus. No two values share a replacement, and no replacement is
     itself a value of the corpus: values for which this fails are replaced
-    anew, with another key each time, until it holds. A person is recognised
-    by the title before the name. NULL stays NULL; repeated rows get equal
-    texts.
+    anew, with another key each time, until it holds.
+
+    A person is recognised by a title before the name, once in a text; from
+    then on every mention of the name's words in that text is replaced. A word
+    that is both a family and a given name in one text counts as the family's.
+    NULL stays NULL; repeated rows get equal texts, and texts of any length are
+    searched whole.
     """
     kept = [c for c in docs.columns if c != "n_replaced"]
-    pattern = _sql(ANY)
     # The row's other columns travel as one, so none can clash with those made here.
     others = [F.col(f"`{c}`") for c in kept if c != "text"] or [F.lit(None).alias("none")]
+    # Texts without a sign of personal data are not searched.
     searched = docs.select(F.struct(*others).alias("row"), F.col("text"), F.expr(
-        f"IF(text rlike {_sql(SIGN)}, regexp_extract_all(text, {pattern}, 0), array())").alias("found"))
+        f"IF(text rlike {_sql(SIGN)}, {_people('text')}, NULL)").alias("people"))
     # The search is the costly part: its result is stored, the text once, as the gaps between values.
-    parts = settle(searched.select("row", "found", F.expr(
-        f"IF(size(found) > 0, split(text, {pattern}, -1), array(text))").alias("gaps")))
+    parts = settle(searched.select("row", "people", F.expr(
+        f"IF(people IS NULL, array(), regexp_extract_all(text, {_pattern('people')}, 0))").alias("found"), F.expr(
+        f"IF(people IS NULL, array(text), split(text, {_pattern('people')}, -1))").alias("gaps")))
     held = parts.filter("size(found) > 0")
     # Equal values merge before the shuffle, so a value found everywhere is no hot key.
-    values = settle(held.select(F.explode(F.expr(_found(key))).alias("x")).select("x.v", "x.gender").distinct())
+    values = settle(held.select(F.explode(F.expr(_found(key))).alias("x")).select("x.v", "x.role").distinct())
     later = later_attempts(values, key)
     attempt = "0"
     if later is not None:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 
 from recprep.llm import (
     decontaminate, jaccard, language, line_runs, main_text, packing, preferences, quality, surrogates, token_counts,
@@ -47,9 +48,8 @@ def test_odd_rows_have_a_defined_result(spark, rows):
 def test_packed_pieces_are_whole_and_match_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
-    texts = [prose(i, 5 + 37 * i) for i in range(12)] + ["a  b\n\n  c   d", "<|endoftext|>'LL 's \U0001d4b3"]
+    texts = [prose(i, 5 + 37 * i) for i in range(12)] + ["a  b\n\n  c   d", "<|endoftext|>'LL 's \U0001d4b3", "a  <|endoftext|>  b <|endoftext|>"]
     model = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     rows = packing.pack(docs(spark, texts), size=256).collect()
     used = {}
     for doc_id, text in enumerate(texts):
@@ -100,6 +100,13 @@ def test_edited_leaks_of_repetitive_items_are_found():
         assert decontaminate.Matcher([(7, item)], 0.1).search(text) == ({0: distance} if distance <= edits else {})
 
 
+def test_short_items_are_found_unless_left_out(spark):
+    df = docs(spark, ["They said: forty-two!", "Forty twofold", None])
+    items = spark.createDataFrame([(1, "Forty two."), (2, "?!")], "item_id long, text string")
+    assert [tuple(r)[:3] for r in decontaminate.find_leaks(df, items).collect()] == [(0, 1, 0)]
+    assert decontaminate.find_leaks(df, items, min_chars=20).count() == 0
+
+
 def test_later_line_runs_go_and_originals_stay(spark):
     run = "\n".join(prose(i, 20) for i in range(4))
     periodic = "\n".join(["one two"] * 40 + [prose(9, 60)])
@@ -109,6 +116,14 @@ def test_later_line_runs_go_and_originals_stay(spark):
     assert rows[4].endswith(prose(9, 60))
 
 
+def test_copies_within_a_text_leave_the_original_whole(spark):
+    # The shortest run of 50 words has 25 lines.
+    texts = ["\n".join(["one two"] * n) for n in (40, 50, 90)]
+    for text, lines in zip(texts, (40, 25, 25), strict=True):
+        [row] = line_runs.drop_repeated_runs(docs(spark, [text])).collect()
+        assert row["text"] == "\n".join(["one two"] * lines)
+
+
 def test_repeated_runs_go_up_to_their_last_line(spark):
     run = "\n".join([prose(1, 3), prose(2, 60), "a short line", "", "and another"])
     texts = [f"before\n{run}\nafter", f"other\n{run}\nend", run]
@@ -193,6 +208,30 @@ def test_surrogates_keep_form_identity_and_distinctness(spark):
     assert first.startswith("Mrs ") and "Smith" not in first
 
 
+def test_surrogates_follow_a_person_through_the_text(spark):
+    # Made-up people and numbers.
+    texts = [
+        "Mrs Anna Smith wrote. Anna Smith left. Mrs Smith came. SMITH's and Smith's annals.",
+        "Dr. Lee O'Brien-Katz met Mr Смирнов and Κυρία Μαρία Παππά; O'Brien-Katz, Смирнов, Παππά.",
+        "Call 555-123-4567, (555) 123-4567 or +44 20 7946 0958; 078-05-1120. Anna is not named here.",
+        None, "Mr", "Miss  Anna", "Mr Smith stays Smith",
+    ]
+    rows = [r["text"] for r in surrogates.replace_personal_data(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    name = r"(\p{Lu}\p{Ll}+)"
+    given, family, capitals = regex.fullmatch(
+        rf"Mrs {name} {name} wrote\. \1 \2 left\. Mrs \2 came\. ([A-Z]+)'s and \2's annals\.", rows[0]).groups()
+    assert capitals == family.upper() and given.endswith("a") and not {given, family} & {"Anna", "Smith"}
+    assert rows[6] == f"Mr {family} stays {family}"
+    latin, greek = r"[A-Z][a-z]+", r"\p{Greek}+"
+    assert regex.fullmatch(
+        rf"Dr\. {latin} ({latin}) met Mr (\p{{Cyrillic}}+) and Κυρία {greek} ({greek}); \1, \2, \3\.", rows[1])
+    assert not regex.search("Lee|Brien|Katz|Смирнов|Μαρία|Παππά", rows[1])
+    assert regex.fullmatch(
+        r"Call \d{3}-\d{3}-\d{4}, \(\d{3}\) \d{3}-\d{4} or \+44 \d\d \d{4} \d{4}; \d{3}-\d\d-\d{4}\. Anna is not named here\.", rows[2])
+    assert not regex.search("123.4567|7946 0958|078-05", rows[2])
+    assert rows[3:6] == texts[3:6]
+
+
 def test_surrogates_stay_distinct_where_few_are_free(spark):
     # Made-up secrets: all 60 that keep the form of any one of them.
     secrets = [f"{'-' * 24}{letter}{digit}" for letter in "abcdef" for digit in range(10)]
