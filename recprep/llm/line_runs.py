@@ -110,7 +110,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``position`` orders the corpus and ``row_id`` tells rows with one position
     apart; neither may be NULL. Returns ``row_id, line, lines`` (first line
     from 0, number of lines) and the original's ``first_position`` and
-    ``first_line``. Runs may overlap; together they cover every line in a
+    ``first_line``. A copy never overlaps its original. Copies may overlap; together they cover every line in a
     repeated run of at least ``min_words`` words. Lines that differ in outer
     white space only are equal. NULL and empty texts have no runs.
     """
@@ -127,6 +127,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return (
         suffixes.join(intervals, ["rank", "check"])
         .filter(place > F.col("first"))
+        # A copy that overlaps the original within its text would take part of it away.
+        .filter((F.col("row_id") != F.col("first.row_id")) | (F.col("line") >= F.col("first.line") + F.col("lines")))
         .select("row_id", "line", "lines", F.col("first.position").alias("first_position"),
                 F.col("first.line").alias("first_line"))
     )
