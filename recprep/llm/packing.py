@@ -24,6 +24,8 @@ from recprep.sources.tables import read_table
 
 #: The split pattern published with the vocabulary, but for its white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+#: The vocabulary's one special token, which a text may hold by its name.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Texts with such a gap need the published pattern's look-ahead.
 GAP = re.compile(r"\s\s(?=\S)")
 
@@ -55,7 +57,7 @@ class Encoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.plain, self.full = (
-            tiktoken.Encoding(name, pat_str=WORDS + ending, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding(name, pat_str=WORDS + ending, mergeable_ranks=ranks, special_tokens=SPECIAL)
             for name, ending in (("plain", r"|\s+"), ("full", r"|\s+(?!\S)|\s+"))
         )
 
@@ -63,6 +65,12 @@ class Encoder:
         """Ids of a whole text; special tokens' names are ordinary text."""
         return (self.full if GAP.search(text) else self.plain).encode_ordinary(text)
 
+    def encode_special(self, text: str) -> list[int]:
+        """Ids of a whole text; the name of a special token gives that token."""
+        if not any(name in text for name in SPECIAL):
+            return self.encode(text)
+        return self.full.encode(text, allowed_special="all")
+
 
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -123,7 +131,7 @@ def _pack_documents(size: int, ranks: str, folder: str | None, end_id: int):
     """Task function: documents to sequences, packed within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file(ranks, folder)).encode
+        encode = encoder(tokenizer_file(ranks, folder)).encode_special
         lengths: list[int] = []
         pieces: list[bytes] = []
         for batch in slices(batches, 1000):
@@ -188,7 +196,8 @@ def pack(
 ) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``size`` tokens.
 
-    A document is its token ids and then ``end_id``. Longer ones are cut into
+    A document is its token ids and then ``end_id``; where its text holds the
+    name of a special token, that token's id stands there. Longer ones are cut into
     pieces of ``size`` tokens of which the first may be shorter. A sequence
     with at most ``slack`` free places is final; others are merged by
     ``fan_in`` tasks at a time until one task is left or a round no longer
