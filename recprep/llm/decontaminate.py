@@ -21,8 +21,6 @@ from recprep.sources.tables import read_table
 
 #: Characters of items matched in one pass; larger benchmarks take more passes.
 BLOCK_CHARS = 8_000_000
-#: Items with fewer letters and digits are too common to be evidence.
-MIN_CHARS = 20
 NOT_WORDS = re.compile(r"[\W_]+")
 MATCH_SCHEMA = "doc_id long, item_id long, distance int, item_chars int"
 
@@ -141,13 +139,16 @@ def _search(items: list[tuple[int, str]], error_rate: float):
     return run
 
 
-def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """Normalised items of ``benchmark(item_id, text)`` in blocks of bounded size."""
+def blocks(benchmark: DataFrame, min_chars: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """Normalised items of ``benchmark(item_id, text)`` in blocks of bounded size.
+
+    Items with fewer than ``min_chars`` characters are left out.
+    """
     block: list[tuple[int, str]] = []
     chars = 0
     for row in benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
         text = normal(row["text"] or "")
-        if len(text) - 2 < MIN_CHARS:
+        if len(text) - 2 < max(min_chars, 1):
             continue
         block.append((row["item_id"], text))
         chars += len(text)
@@ -158,32 +159,32 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 1) -> DataFrame:
     """Benchmark items that occur in documents: one row per document and item.
 
     Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. Case,
     punctuation and white space are ignored. Up to ``error_rate`` of an item's
-    characters may be changed; ``distance`` says how many are. Items under 20
-    characters, NULL and empty texts match nothing, a repeated item counts
+    characters may be changed; ``distance`` says how many are. Items under
+    ``min_chars`` characters, NULL and empty texts match nothing, a repeated item counts
     once, and repeated documents give a row each. An empty benchmark gives an
     empty result. The benchmark is searched in blocks of bounded size, each in
     one pass over the documents.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = rows.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    for block in blocks(benchmark):
+    for block in blocks(benchmark, min_chars):
         found = found.unionByName(rows.mapInArrow(_search(block, error_rate), MATCH_SCHEMA))
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 1) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns.
 
     Rows without a ``doc_id`` are judged by their text alone.
     """
     key = F.xxhash64("doc_id", "text")
     keyed = docs.select(*[F.col(f"`{c}`") for c in docs.columns], key.alias("_key"))
-    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark, error_rate)
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark, error_rate, min_chars)
     dirty = leaks.select(F.col("doc_id").alias("_key")).distinct()
     return keyed.join(dirty, "_key", "left_anti").drop("_key")
 
