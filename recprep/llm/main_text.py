@@ -51,7 +51,6 @@ ASIDE = frozenset(
     "notice alert popup modal newsletter subscribe signup form login search share social related recommended comment "
     "comments reply replies respond discussion disqus breadcrumb breadcrumbs pagination pager copyright legal widget "
     "toolbar tags meta navigation contentinfo complementary dialog".split())
-FEATURES = 14
 
 
 class Node:
@@ -136,6 +135,8 @@ def features(nodes: list[Node]) -> list[tuple]:
     rows: list[tuple] = []
     roles: dict[int, tuple[int, int]] = {}
     total = max(nodes[0].chars, 1)
+    # Where a page marks its main part, text elsewhere is less likely to be main.
+    marked = max((n.chars for n in nodes if (n.words & MAIN or n.tag in MAIN) and not n.words & ASIDE), default=0) / total
     for node in nodes:
         above = roles.get(id(node.parent), (0, 0))
         main = len(node.words & MAIN) + (node.tag in MAIN)
@@ -146,7 +147,7 @@ def features(nodes: list[Node]) -> list[tuple]:
             node.depth, main, aside, above[0], above[1], node.chars, node.chars / node.size,
             node.linked / max(node.chars, 1), node.chars / total, node.chars / max(parent.chars, 1),
             len(parent.children), node.order / max(len(parent.children), 1),
-            node.tag == "#", node.text[-1:] in tuple(".!?:;\"'”»…"),
+            marked, node.tag == "#", node.text[-1:] in tuple(".!?:;\"'”»…"),
         ))
     return rows
 
@@ -192,11 +193,20 @@ def generated_page(rng: random.Random) -> tuple[str, set[str]]:
     def sentence(low: int, high: int) -> str:
         return " ".join("".join(rng.choices("abcdeimnorstu", k=rng.randint(2, 9))) for _ in range(rng.randint(low, high))).capitalize() + "."
 
-    def part(kind: str) -> str:
+    def linked(text: str) -> str:
+        """``text`` with some of its words in a link."""
+        words = text.split(" ")
+        first = rng.randrange(len(words))
+        last = min(len(words), first + rng.randint(1, 6))
+        return " ".join([*words[:first], f'<a href="/">{" ".join(words[first:last])}</a>', *words[last:]])
+
+    def part(kind: str, plain: bool = False) -> str:
+        """A part beside the main text; ``plain`` ones have a name that tells nothing."""
         tags, words = (x.split() for x in LAYOUT[kind])
-        tag = rng.choice(tags)
+        tag = "div" if plain else rng.choice(tags)
         named = tag in ASIDE and rng.random() < 0.5
-        mark = "" if named else f' {rng.choice(("class", "id"))}="{rng.choice(words)}{rng.choice(("", "-box", " wide"))}"'
+        word = sentence(1, 1)[:-1].lower() if plain else rng.choice(words)
+        mark = "" if named else f' {rng.choice(("class", "id"))}="{word}{rng.choice(("", "-box", " wide"))}"'
         if kind == "links":
             inner = "<ul>" + "".join(f'<li><a href="/">{sentence(1, 3)[:-1]}</a></li>' for _ in range(rng.randint(2, 9))) + "</ul>"
         elif kind == "long":
@@ -205,19 +215,25 @@ def generated_page(rng: random.Random) -> tuple[str, set[str]]:
             inner = sentence(2, 14)
         return f"<{tag}{mark}>{inner}</{tag}>"
 
+    tag, mark = rng.choice((("article", ""), ("main", ""), ("div", ' class="content"'), ("div", ' id="post-body"'),
+                            ("div", ' class="entry"'), ("section", ' class="story"'), ("div", ""), ("", "")))
+    told = tag not in ("", "div") or bool(mark)
     blocks = []
-    for i in range(rng.choice((1, 2, 4, 8, 15))):
-        text = sentence(2, 12)[:-1] if i == 0 else sentence(1, 90)
+    for i in range(rng.choice((1, 2, 4, 8, 15, 25))):
+        titled = i == 0 and rng.random() < 0.8
+        text = sentence(2, 12)[:-1] if titled else sentence(1, 90)
         main.add(text)
-        tag = "h1" if i == 0 else rng.choice(("p", "p", "p", "p", "li", "h2", "blockquote"))
-        blocks.append(f"<{tag}>{text}</{tag}>")
+        kind = "h1" if titled else rng.choice(("p", "p", "p", "p", "li", "h2", "blockquote"))
+        block = f"<{kind}>{linked(text) if kind == 'p' and rng.random() < 0.2 else text}</{kind}>"
+        blocks.append(f"<header>{block}</header>" if titled and told and rng.random() < 0.3 else block)
         if rng.random() < 0.08:
             blocks.append(part(rng.choice(("short", "links", "form"))))
-    tag, mark = rng.choice((("article", ""), ("main", ""), ("div", ' class="content"'), ("div", ' id="post-body"'),
-                            ("div", ' class="entry"'), ("section", ' class="story"'), ("div", "")))
-    before = [part(rng.choice(("links", "links", "short", "form"))) for _ in range(rng.randint(0, 4))]
-    after = [part(rng.choice(("long", "links", "short", "end", "form"))) for _ in range(rng.randint(0, 4))]
-    page = "".join([*before, f"<{tag}{mark}>", *blocks, f"</{tag}>", *after])
+    alone = rng.random() < 0.15
+    before = [] if alone else [part(rng.choice(("links", "links", "short", "form"))) for _ in range(rng.randint(0, 4))]
+    after = [] if alone else [
+        part(rng.choice(("long", "links", "short", "end", "form")), told and rng.random() < 0.3) for _ in range(rng.randint(0, 4))]
+    body = "".join(blocks)
+    page = "".join([*before, f"<{tag}{mark}>{body}</{tag}>" if tag else body, *after])
     return (f'<div class="wrapper">{page}</div>' if rng.random() < 0.4 else page), main
 
 

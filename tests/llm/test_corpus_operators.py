@@ -289,3 +289,21 @@ def test_main_text_leaves_out_the_rest_of_the_page():
     pages = [main_text.generated_page(rng) for _ in range(60)]
     right = sum(set(t.split("\n")) == m for t, (_, m) in zip(main_text.main_texts([p for p, _ in pages]), pages, strict=True))
     assert right >= 54
+
+
+def test_main_text_of_common_page_forms():
+    # Made-up pages.
+    said = [f"{prose(i, 12 + 5 * i).capitalize()}." for i in range(12)]
+    body = "".join(f"<p>{t}</p>" for t in said)
+    linked = f"<p>{prose(30, 9)} <a href='/x'>{prose(31, 5)}</a> {prose(32, 8)}.</p>"
+    flat = f"{prose(30, 9)} {prose(31, 5)} {prose(32, 8)}."
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/b>Blog</a></li></ul></nav>"
+    talk = "".join(f"<p>{prose(40 + i, 14)}.</p>" for i in range(4))
+    all_said = "\n".join(said)
+    forms = {
+        f"<html><body>{body}</body></html>": all_said,
+        f"<body>{menu}<article><header><h1>A plain title</h1></header>{body}</article></body>": f"A plain title\n{all_said}",
+        f"<body>{menu}<main><h1>Links</h1>{body}{linked}</main></body>": f"Links\n{all_said}\n{flat}",
+        f"<body>{menu}<article><h1>Talk</h1>{body}</article><div class='zone7'>{talk}</div></body>": f"Talk\n{all_said}",
+    }
+    assert main_text.main_texts(list(forms)) == list(forms.values())
