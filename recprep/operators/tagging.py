@@ -1,12 +1,9 @@
 """Applying tag normalisation and the synonym table to whole tables.
 
-The synonym table is small by nature (a hand-kept rename list). When it is
-within ``literal_limit`` rows, checked with a bounded ``limit`` read, it is
-inlined as a literal map so every list is rewritten inside one projection
-with no join and no Python. A larger table takes the join path: distinct
-tag lists are exploded, their keys joined to the synonyms, and the rewritten
-lists joined back by list value, so no row ids or driver-side state are
-needed at any size.
+The tags of each distinct list are joined to the synonyms and the rewritten
+lists joined back by the list they replace. Equal lists are thus rewritten once,
+rows need no ids, and neither table passes through the driver, whatever its
+size. Spark broadcasts the synonyms where they are small.
 """
 
 from __future__ import annotations
@@ -16,85 +13,45 @@ from pyspark.sql import functions as F
 
 from recprep.functions.tags import keep_tag, normalize_tag_list, tag_key
 
-SYNONYM_LITERAL_LIMIT = 50_000
-
 
 def empty_tags() -> Column:
     """An empty ``array<string>`` literal."""
     return F.array().cast("array<string>")
 
 
-def synonym_literal(synonyms: DataFrame, limit: int = SYNONYM_LITERAL_LIMIT) -> Column | None:
-    """The synonym table as a literal map, or None when it exceeds ``limit``.
+def synonym_by_key(synonyms: DataFrame) -> DataFrame:
+    """``_key, _syn``: one synonym per tag key.
 
     Rows with a NULL key can never match and are skipped; for a repeated
     key the smallest synonym wins, so the result does not depend on order.
     """
-    rows = (
-        synonyms.where(F.col("tag_key").isNotNull())
-        .groupBy("tag_key")
-        .agg(F.min("synonym").alias("synonym"))
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r["tag_key"]) for r in rows])
-    values = F.array(*[F.lit(r["synonym"]).cast("string") for r in rows])
-    return F.map_from_arrays(keys, values)
+    known = synonyms.where(F.col("tag_key").isNotNull())
+    return known.groupBy(F.col("tag_key").alias("_key")).agg(F.min("synonym").alias("_syn"))
+
 
+def normalize_tags(df: DataFrame, synonyms: DataFrame | None, column: str = "tags") -> DataFrame:
+    """Rewrite ``column`` into normalised, synonym-mapped tag lists.
 
-def _normalize_by_join(df: DataFrame, column: str, synonyms: DataFrame) -> DataFrame:
+    NULL lists and lists without a tag to keep become empty lists.
+    """
+    if synonyms is None:
+        return df.withColumn(column, normalize_tag_list(column))
     lists = df.select(F.col(column).alias("_list")).where(F.col("_list").isNotNull()).distinct()
-    elems = lists.select(
-        "_list", F.posexplode(F.filter("_list", keep_tag)).alias("_pos", "_raw")
-    ).withColumn("_key", tag_key(F.col("_raw")))
-    syn = (
-        synonyms.where(F.col("tag_key").isNotNull())
-        .groupBy(F.col("tag_key").alias("_key"))
-        .agg(F.min("synonym").alias("_syn"))
-    )
-    mapped = elems.join(syn, "_key", "left").select(
-        "_list", F.struct("_pos", F.coalesce("_syn", "_key").alias("_tag")).alias("_e")
-    )
+    elems = lists.select("_list", F.posexplode(normalize_tag_list("_list")).alias("_pos", "_key"))
+    mapped = elems.join(synonym_by_key(synonyms), "_key", "left").select(
+        "_list", F.struct("_pos", F.coalesce("_syn", "_key").alias("_tag")).alias("_e"))
     rewritten = mapped.groupBy("_list").agg(F.sort_array(F.collect_list("_e")).alias("_es"))
     rewritten = rewritten.select("_list", F.col("_es._tag").alias("_new"))
     out = df.join(rewritten, df[column] == rewritten["_list"], "left")
     return out.withColumn(column, F.coalesce("_new", empty_tags())).drop("_list", "_new")
 
 
-def normalize_tags(
-    df: DataFrame,
-    synonyms: DataFrame | None,
-    column: str = "tags",
-    literal_limit: int = SYNONYM_LITERAL_LIMIT,
-) -> DataFrame:
-    """Rewrite ``column`` into normalised, synonym-mapped tag lists."""
-    if synonyms is None:
-        return df.withColumn(column, normalize_tag_list(column))
-    literal = synonym_literal(synonyms, literal_limit)
-    if literal is not None:
-        return df.withColumn(column, normalize_tag_list(column, literal))
-    return _normalize_by_join(df, column, synonyms)
-
-
-def tag_mapping(df: DataFrame, synonyms: DataFrame | None, column: str = "tags",
-                literal_limit: int = SYNONYM_LITERAL_LIMIT) -> DataFrame:
+def tag_mapping(df: DataFrame, synonyms: DataFrame | None, column: str = "tags") -> DataFrame:
     """Per distinct raw tag spelling: its key, final tag and occurrences."""
     elems = df.select(F.explode(F.filter(F.col(column), keep_tag)).alias("raw_tag"))
     counts = elems.groupBy("raw_tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    keyed = counts.withColumn("tag_key", tag_key(F.col("raw_tag")))
+    keyed = counts.withColumn("_key", tag_key(F.col("raw_tag")))
     if synonyms is None:
-        return keyed.select("raw_tag", "tag_key", F.col("tag_key").alias("tag"), "occurrences")
-    literal = synonym_literal(synonyms, literal_limit)
-    if literal is not None:
-        tag = F.coalesce(F.try_element_at(literal, F.col("tag_key")), F.col("tag_key"))
-        return keyed.select("raw_tag", "tag_key", tag.alias("tag"), "occurrences")
-    syn = (
-        synonyms.where(F.col("tag_key").isNotNull())
-        .groupBy("tag_key").agg(F.min("synonym").alias("_syn"))
-    )
-    joined = keyed.join(syn, "tag_key", "left")
-    return joined.select("raw_tag", "tag_key", F.coalesce("_syn", "tag_key").alias("tag"), "occurrences")
+        return keyed.select("raw_tag", F.col("_key").alias("tag_key"), F.col("_key").alias("tag"), "occurrences")
+    return keyed.join(synonym_by_key(synonyms), "_key", "left").select(
+        "raw_tag", F.col("_key").alias("tag_key"), F.coalesce("_syn", "_key").alias("tag"), "occurrences")

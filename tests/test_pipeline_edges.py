@@ -36,17 +36,21 @@ REVIEWS = [
 USERS = [("u1", "6", "3"), ("u2", "0", "1"), ("u3", "4", "1"), ("u4", None, "2")]
 
 
-@pytest.fixture(scope="module")
-def run(spark):
-    from recprep.workspace import fresh_dir
-
-    inputs = RawInputs(
+def raw_inputs(spark):
+    return RawInputs(
         games=spark.createDataFrame(GAMES, ", ".join(f"{c} string" for c in GAMES_COLUMNS)),
         games_metadata=spark.createDataFrame(META, "app_id bigint, description string, tags array<string>"),
         recommendations=spark.createDataFrame(REVIEWS, ", ".join(f"{c} string" for c in REVIEW_COLUMNS)),
         users=spark.createDataFrame(USERS, ", ".join(f"{c} string" for c in USER_COLUMNS)),
         tag_synonyms=spark.createDataFrame([], "tag_key string, synonym string"),
     )
+
+
+@pytest.fixture(scope="module")
+def run(spark):
+    from recprep.workspace import fresh_dir
+
+    inputs = raw_inputs(spark)
     root = fresh_dir(spark, "edges")
     counts = pipeline.run_end_to_end(spark, inputs, root, HashingEncoder(dim=8), run_id="2024-01-01T00-00-00")
     return spark, root, {(r["layer"], r["table_name"]): r["rows"] for r in counts.collect()}
@@ -145,11 +149,31 @@ def test_broken_features_fail_the_run(spark):
     from recprep.operators.validation import FeatureCheckError
     from recprep.workspace import fresh_dir
 
-    inputs = RawInputs(
-        games=spark.createDataFrame(GAMES, ", ".join(f"{c} string" for c in GAMES_COLUMNS)),
-        games_metadata=spark.createDataFrame(META, "app_id bigint, description string, tags array<string>"),
-        recommendations=spark.createDataFrame(REVIEWS, ", ".join(f"{c} string" for c in REVIEW_COLUMNS)),
-        users=spark.createDataFrame(USERS, ", ".join(f"{c} string" for c in USER_COLUMNS)),
-    )
+    inputs = raw_inputs(spark)
     with pytest.raises(FeatureCheckError):
         pipeline.run_end_to_end(spark, inputs, fresh_dir(spark, "broken"), ShortEncoder())
+
+
+def test_raw_rows_are_counted_once(spark):
+    from recprep.workspace import fresh_dir
+
+    counts = pipeline.clean_raw_tables(raw_inputs(spark), fresh_dir(spark, "counts"), "2024-01-01T00-00-00")
+    assert {name: raw for name, raw, _ in counts} == {
+        "games": len(GAMES), "games_metadata": len(META), "recommendations": len(REVIEWS), "users": len(USERS)}
+
+
+def test_a_failing_stage_ends_the_run(spark, monkeypatch):
+    from pyspark.errors import AnalysisException
+
+    from recprep.workspace import fresh_dir
+
+    def broken(*args):
+        raise OSError("no space left")
+
+    root, run_id = fresh_dir(spark, "stopped"), "2024-01-01T00-00-00"
+    monkeypatch.setattr(pipeline, "build_catalogue", broken)
+    with pytest.raises(OSError, match="no space left"):
+        pipeline.run_end_to_end(spark, raw_inputs(spark), root, HashingEncoder(dim=8), run_id=run_id)
+    assert read_stage(spark, root, "clean", run_id, "games").count() == 4
+    with pytest.raises(AnalysisException):
+        read_stage(spark, root, "featurestore", run_id, "game_features")

@@ -1,4 +1,7 @@
-"""Synonym paths agree; metadata lines are judged exactly."""
+"""Tags are rewritten by the synonyms; metadata lines are judged exactly."""
+
+import re
+from collections import Counter
 
 import pytest
 
@@ -6,24 +9,34 @@ from recprep.operators.tagging import normalize_tags, tag_mapping
 from recprep.sources.feed import judge_lines, split_feed
 
 
-def test_join_path_equals_literal_path(spark, sf01):
+def test_lists_equal_a_plain_rewrite(spark, sf01):
     meta = spark.read.parquet(f"{sf01}/games_metadata.parquet")
     syn = spark.read.parquet(f"{sf01}/tag_synonyms.parquet")
-    literal = normalize_tags(meta, syn)
-    joined = normalize_tags(meta, syn, literal_limit=0)
-    key = lambda r: (r["app_id"] or -1, r["description"] or "", str(r["tags"]))
-    assert sorted(literal.collect(), key=key) == sorted(joined.collect(), key=key)
-    m1 = tag_mapping(meta, syn).collect()
-    m2 = tag_mapping(meta, syn, literal_limit=0).collect()
-    assert sorted(m1) == sorted(m2)
+    renamed = {}
+    for r in syn.where("tag_key IS NOT NULL").collect():
+        renamed[r["tag_key"]] = min(r["synonym"], renamed.get(r["tag_key"], r["synonym"]))
+
+    def final(raw):
+        key = re.sub(r"[\s-]+", "-", raw.lower().strip())
+        return renamed.get(key, key)
+
+    rows = meta.select("app_id", "tags").collect()
+    want = sorted((str(r["app_id"]), [final(t) for t in r["tags"] or [] if t not in (None, "", "NA")]) for r in rows)
+    got = normalize_tags(meta.select("app_id", "tags"), syn).collect()
+    assert sorted((str(r["app_id"]), r["tags"]) for r in got) == want
+    raw = Counter(t for r in rows for t in r["tags"] or [] if t not in (None, "", "NA"))
+    assert {r["raw_tag"]: (r["tag"], r["occurrences"]) for r in tag_mapping(meta, syn).collect()} == {
+        t: (final(t), n) for t, n in raw.items()}
 
 
 def test_chained_synonyms_are_not_followed(spark):
-    meta = spark.createDataFrame([(1, ["Rogue Lite", "roguelike", None, "NA"])], "app_id bigint, tags array<string>")
-    syn = spark.createDataFrame([("rogue-lite", "roguelike"), ("roguelike", "Rogue-like")],
+    meta = spark.createDataFrame([(1, ["Rogue Lite", "roguelike", None, "NA"]), (2, None), (3, ["NA"]), (3, ["NA"])],
+                                 "app_id bigint, tags array<string>")
+    # A key given twice takes the smaller synonym; a NULL key matches nothing.
+    syn = spark.createDataFrame([("rogue-lite", "roguelike"), ("roguelike", "Rogue-like"), ("roguelike", "x"), (None, "y")],
                                 "tag_key string, synonym string")
-    for limit in (100, 0):
-        assert normalize_tags(meta, syn, literal_limit=limit).first()["tags"] == ["roguelike", "Rogue-like"]
+    rows = sorted((r["app_id"], r["tags"]) for r in normalize_tags(meta, syn).collect())
+    assert rows == [(1, ["roguelike", "Rogue-like"]), (2, []), (3, []), (3, [])]
 
 
 # Invented feed lines, one per way a line can be good or bad.
