@@ -49,8 +49,10 @@ class Pieces:
     """Ids of texts by a piece vocabulary, each different word encoded once.
 
     No piece holds a space mark after another character, so no piece spans
-    two words, and encoding words apart gives the ids of the whole text. With
-    a vocabulary that has such pieces the whole text counts as one word.
+    two words, and encoding words apart gives the ids of the whole text. A
+    single space at the end stays with the word before it, as the vocabulary
+    gives no ids for an empty word. With a vocabulary that has pieces over
+    several words the whole text counts as one word.
     """
 
     def __init__(self, path: str):
@@ -61,7 +63,8 @@ class Pieces:
         byte = re.compile("<0x([0-9A-F]{2})>")
         self.bytes = [bytes.fromhex(m[1]) if (m := byte.fullmatch(name)) else name.replace(MARK, " ").encode()
                       for name in names]
-        self.split = re.compile("(?s).+" if any(MARK in name.lstrip(MARK) for name in names) else " +[^ ]*").findall
+        across = any(MARK in name.lstrip(MARK) for name in names)
+        self.split = re.compile("(?s).+" if across else r" +[^ ]+(?: \Z)?| +").findall
         self.forget()
 
     def forget(self) -> None:

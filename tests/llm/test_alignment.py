@@ -14,6 +14,7 @@ TEXTS = [
     "The quick brown fox.", "the  quick\n\nbrown   fox  ", "日本語のテキスト and more", "<|endoftext|> <s> 'LL 12345", "",
     None, "▁ marks change the bytes", " leading", "aaaaaaaaaaaaaaaaaaaaaaaa" * 5, "\ttabs and  spaces \U0001d4b3",
     "The quick brown fox.", "x" * 3000 + " end", "a\x00b", " ", "é é ﬁ", "\n" * 40 + "   - item\r\n",
+    "one space at the end ", "a line \n ", "x ",
 ]
 
 
