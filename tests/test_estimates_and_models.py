@@ -2,6 +2,7 @@
 ranks held-out preferences above random ones; checks catch broken tables."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -159,3 +160,19 @@ def test_recommendations_skip_reviewed_games(spark):
     train, held = hold_out_latest(reviews)
     assert train.count() + held.count() <= reviews.count()
     assert held.where(~F.col("is_recommended")).count() == 0
+
+
+def test_training_deletes_shuffle_files_of_past_iterations(spark):
+    users, games, rank = 5000, 4, 16
+    reviews = spark.range(users * games).selectExpr(
+        f"CAST(id % {users} AS string) user_id", "id % 7 app_id", "true is_recommended", "CAST(1 AS float) hours")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f: f.stat().st_size for d in disk.localDirs() for f in Path(d.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    train_factors(reviews, rank=rank, max_iter=4)
+    kept = sum(size for file, size in shuffled().items() if file not in before)
+    # One iteration sends each user's factors to the blocks of the user's games.
+    assert kept < users * games * rank * 4
