@@ -31,6 +31,21 @@ def test_clean_reviews_stream_with_restart(spark, sf001, scratch):
     assert _rows(out) == _rows(clean_reviews(raw))
 
 
+def test_repeat_detection_keeps_small_state_on_disk(spark, scratch):
+    row = ("1", "0", "0", "2024-01-01", "true", "1.0", "u 1", "2")
+    near = ("1", "0", "0", "2024-01-01", "true", "1.0", "u", "1 2")  # the same texts with another border
+    for part in range(2):
+        spark.createDataFrame([row, near], review_stream.RAW_REVIEW_SCHEMA).coalesce(1).write.parquet(
+            f"{scratch}/src/part-{part}")
+    before = dict(spark.conf.getAll)
+    stream = review_stream.raw_review_stream(spark, f"{scratch}/src/*", files_per_batch=1)
+    query = review_stream.start_clean_reviews(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert dict(spark.conf.getAll) == before
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert sorted(r["user_id"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["u", "u 1"]
+
+
 def test_user_activity_stream(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/recommendations.parquet")
     for df, path in _stage(raw, f"{scratch}/src", 3):
