@@ -57,14 +57,15 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, lists in order).
 
-    Tables with map columns cannot use ``distinct``; grouping by every
-    column accepts them. Both plans aggregate partially before the shuffle,
-    so heavily repeated rows collapse on the map side.
+    Few rows repeat, so collapsing them before the shuffle would fill a scan
+    task's memory with nearly all its rows. They are dealt out by content first
+    and compared in the smaller tasks after it. Tables with map columns can't
+    be dealt out so; grouping by every column accepts them.
     """
     if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
         cols = [F.col(f"`{c}`") for c in df.columns]
         return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    return df.distinct()
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
 
 
 def kept_rows(df: DataFrame, keep_repeats: bool = False) -> DataFrame:

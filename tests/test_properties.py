@@ -67,3 +67,13 @@ def test_cleaning_plans_have_no_python(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
             assert marker not in plan, (name, marker)
+
+
+def test_repeated_rows_are_compared_after_the_shuffle(spark, capsys):
+    rows = spark.range(100).selectExpr("string(id % 7) AS a", "string(id % 3) AS b")
+    distinct = dedupe_rows(rows)
+    distinct.explain()
+    plan = capsys.readouterr().out
+    # Plans are printed from the last step to the first.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert distinct.count() == 21
