@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from recprep.operators import closeness
 from recprep.operators.closeness import walk_shares
 from recprep.plans.learning import games_near_user
 
@@ -46,6 +48,28 @@ def test_shares_equal_the_exact_solution(spark, make):
     assert abs(sum(found.values()) - 17 / 37) < 1e-3
 
 
+def test_shares_are_the_same_when_items_are_too_many_to_copy(spark, monkeypatch):
+    links, start = chain()
+    monkeypatch.setattr(closeness, "MOST_COPIED", 0)
+    found = {r["item"]: r["share"] for r in walk_shares(
+        spark.createDataFrame(links, "member string, item bigint"), start).collect()}
+    assert found == pytest.approx(exact(links, start), rel=1e-3)
+
+
+def test_a_step_moves_no_links_between_tasks(spark):
+    links = closeness._by_member(spark.createDataFrame(random_links()[0], "member string, item bigint"))
+    sizes = links.groupBy("item").agg(F.count("*").alias("members"))
+    sizes.count()
+    step = closeness._arrivals(links, sizes, sizes.withColumn("now", F.lit(1.0)), 0.85, copied=True)
+    step.collect()
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(member" in line]
+    links.unpersist()
+    # Links are dealt out when they are first made distinct and kept, never by a step.
+    assert "InMemoryTableScan" in plan
+    assert all("hashpartitioning(member#" in line and ("REPARTITION_BY_NUM" in line or ", item#" in line) for line in moved)
+
+
 def test_unknown_member_and_empty_links_give_no_rows(spark):
     links = spark.createDataFrame([("a", 1)], "member string, item bigint")
     assert walk_shares(links, "b").collect() == []
