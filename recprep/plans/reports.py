@@ -170,8 +170,9 @@ def user_review_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     r = _reviews(spark, source_dir).where(F.col("date").isNotNull())
     # One scalar (the newest date) comes back to the driver, then becomes a
-    # literal in the per-user aggregation.
-    newest = r.agg(F.max("date")).first()[0]
+    # literal in the per-user aggregation. Repeated rows can't change it.
+    every = cleaning.clean_reviews(read_table(spark, source_dir, "recommendations"), keep_repeats=True)
+    newest = every.agg(F.max("date")).first()[0]
     since = F.date_sub(F.lit(newest), 365) if newest is not None else F.lit(None).cast("date")
     return r.groupBy("user_id").agg(
         F.min("date").alias("first_review"),

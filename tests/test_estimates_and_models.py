@@ -176,3 +176,15 @@ def test_training_deletes_shuffle_files_of_past_iterations(spark):
     kept = sum(size for file, size in shuffled().items() if file not in before)
     # One iteration sends each user's factors to the blocks of the user's games.
     assert kept < users * games * rank * 4
+
+
+def test_newest_review_date_is_found_without_comparing_rows(spark, sf001, monkeypatch):
+    compared = []
+
+    def watched(raw, keep_repeats=False):
+        compared.append(not keep_repeats)
+        return clean_reviews(raw, keep_repeats)
+
+    monkeypatch.setattr(reports.cleaning, "clean_reviews", watched)
+    reports.user_review_recency(spark, sf001)
+    assert sorted(compared) == [False, True]
