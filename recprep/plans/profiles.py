@@ -202,7 +202,7 @@ def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     parts = []
     for name, types in specs.items():
-        kept = cleaning.dedupe_rows(cleaning.drop_incomplete(raw[name].select(*types)))
+        kept = cleaning.dedupe_stored(cleaning.drop_incomplete(raw[name].select(*types)))
         checks = {}
         for c, t in types.items():
             if t != "string":

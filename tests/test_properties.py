@@ -77,3 +77,18 @@ def test_repeated_rows_are_compared_after_the_shuffle(spark, capsys):
     # Plans are printed from the last step to the first.
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
     assert distinct.count() == 21
+
+
+def test_more_scan_tasks_give_more_comparing_tasks(spark, tmp_path):
+    path = f"{tmp_path}/reviews"
+    spark.range(0, 3000, 1, 30).selectExpr(*[f"string(id % 1000) AS {c}" for c in REVIEW_TYPES]).write.parquet(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        raw = spark.read.parquet(path)
+        scans, clean = raw.rdd.getNumPartitions(), clean_reviews(raw)
+        assert scans > 8
+        assert clean.rdd.getNumPartitions() >= 8 * scans
+        assert clean.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
