refresh_user_features: read the earlier reviews once to merge new ones

Symptom: Adding new reviews to a run read all earlier reviews twice, once to find repeats and once to copy them.
Evidence: 26.3 million rows read in all for 5.2 million earlier and 0.8 million new reviews; the plan had two scans of the earlier reviews and a join between them.
Fix: Earlier and new reviews are put together, equal ones meet in one window, and a new review is kept if no earlier one equals it.
Effect: at 1 GB of input CPU 1372 -> 1080 s, shuffle 6.50 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.57 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6463 -> 5419 s, shuffle 42.39 -> 42.34 GB, spill 14.12 -> 13.63 GB, read 24.70 -> 17.04 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 1164 -> 1212 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.58 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -72,15 +72,23 @@ def refresh_user_features_run(spark: SparkSession, root: str, earlier: str, run_
     added. Returns the rows of the feature table.
     """
     old = read_stage(spark, root, "clean", earlier, "recommendations", fmt)
-    new = cleaning.clean_reviews(feed).alias("new")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in old.columns]
-    added = new.join(old.alias("old"), same, "left_anti")
-    write_stage(old.unionByName(added), root, "clean", run_id, "recommendations", fmt)
+    new = cleaning.clean_reviews(feed)
+    write_stage(_with_added(old, new), root, "clean", run_id, "recommendations", fmt)
     merged = read_stage(spark, root, "clean", run_id, "recommendations", fmt)
     users = _carried(spark, root, earlier, run_id, "users", fmt)
     return write_stage(user_features(users, merged), root, "featurestore", run_id, "user_features", fmt)
 
 
+def _with_added(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every row of ``old``, and the rows of ``new`` that equal none of them (NULL equals NULL).
+
+    Equal rows meet in one window, so ``old`` is read once.
+    """
+    both = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
+    known = F.bool_or("_old").over(Window.partitionBy(*old.columns))
+    return both.withColumn("_known", known).where("_old OR NOT _known").select(*old.columns)
+
+
 def _carried(spark: SparkSession, root: str, earlier: str, run_id: str, name: str, fmt: str) -> DataFrame:
     """A clean table taken over unchanged, as the new run's own copy."""
     write_stage(read_stage(spark, root, "clean", earlier, name, fmt), root, "clean", run_id, name, fmt)

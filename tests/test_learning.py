@@ -182,3 +182,18 @@ def test_refreshing_twice_changes_nothing_and_keeps_the_earlier_run(spark, odd,
     assert rows("clean", second, "recommendations") > before["recommendations"]
     assert read_stage(spark, scratch, "quarantine", second, "games_metadata").where("line = '{cut off'").count() == 1
     assert refresh.later_run_id("2999-12-31T23-59-59") == "3000-01-01T00-00-00"
+
+
+def test_new_rows_are_compared_in_one_read_of_the_earlier_ones(spark, scratch):
+    schema = "app_id bigint, hours float, review_id string"
+    earlier = [(1, 0.0, "a"), (None, None, "b"), (2, 1.5, "c"), (2, 1.5, "c")]
+    spark.createDataFrame(earlier, schema).write.parquet(f"{scratch}/earlier")
+    added = [(1, 0.5, "a"), (None, 1.0, "b"), (3, None, "d"), (3, None, "d"), (None, None, None)]
+    known = [(1, -0.0, "a"), (None, None, "b"), (2, 1.5, "c")]
+    merged = refresh._with_added(spark.read.parquet(f"{scratch}/earlier"), spark.createDataFrame(added + known, schema))
+    assert Counter(map(tuple, merged.collect())) == Counter(earlier + added)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    dealt = merged._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert dealt.count("Exchange hashpartitioning") == 1
+    assert refresh._with_added(*[spark.createDataFrame([], schema)] * 2).count() == 0
